@@ -100,14 +100,14 @@ LEVELS = [("states", "state"), ("districts", "district"), ("pincodes", "pincode"
 
 
 def _stack_levels(data: Column, make: Callable[[str, Column], Column]) -> Column:
+    def tagged(tag: str) -> Callable[[Column], Column]:
+        # transform() passes the index to a two-argument function, so the
+        # level tag is bound here rather than as a default argument.
+        return lambda e: make(tag, e)
+
     return F.flatten(
         F.array_compact(
-            F.array(
-                *[
-                    F.transform(_items(data[field]), lambda e, tag=tag: make(tag, e))
-                    for field, tag in LEVELS
-                ]
-            )
+            F.array(*[F.transform(_items(data[field]), tagged(tag)) for field, tag in LEVELS])
         )
     )
 
