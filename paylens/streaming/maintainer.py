@@ -1,0 +1,172 @@
+"""Keeps flat tables equal to a full load of every delivery seen so far.
+
+State is a sequence of versions in a shared folder.  Version ``v`` holds
+
+* ``paths``  - the current delivery of every document path seen (file id,
+  arrival time, validity, keys), without bodies;
+* ``rows/<table>`` - the flattened rows of each path's current valid
+  document, tagged with the path;
+* ``tables/<table>`` - the published table: those rows without the path,
+  kept once when equal in all columns;
+* ``totals`` - optional derived outputs written by a hook.
+
+``apply(deliveries, v)`` builds version ``v`` from the last committed version
+and a batch of deliveries, then writes the marker ``_commits/v``.  A version
+without its marker is ignored, so a run that dies half way leaves no partial
+table visible; replaying the same batch with the same ``v`` (as Structured
+Streaming does after a failure) is a no-op once committed.  A delivery
+replaces the path's rows only if it is later than the current one (arrival
+time, then file id), so batches may arrive in any order and repeated log
+lines change nothing; a damaged delivery removes the path's rows.
+
+Each version rewrites the state, so a batch costs a pass over the state
+tables; the batch itself is resolved and parsed once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paylens.functions.feedpath import path_parts
+from paylens.functions.jsonstrict import json_reject_reason
+from paylens.operators.flatten import flatten_documents
+from paylens.schemas import DATASET_OF_TABLE, TABLE_SCHEMAS
+from paylens.session import hadoop_fs
+from paylens.sources.feed import document_deliveries, resolve_current
+
+PATHS_SCHEMA = (
+    "path string, dataset string, state string, year int, quarter string, "
+    "file_id bigint, received_at timestamp, valid boolean"
+)
+
+
+class FeedTableMaintainer:
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        tables: list[str],
+        derive: Callable[["FeedTableMaintainer", int], None] | None = None,
+    ):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.tables = list(tables)
+        self.derive = derive
+
+    # -- versions ---------------------------------------------------------
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.state_dir}/v={version}"
+
+    def committed_versions(self) -> list[int]:
+        fs, path = hadoop_fs(self.spark, f"{self.state_dir}/_commits")
+        if not fs.exists(path):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(path))
+
+    def latest(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def _commit(self, version: int) -> None:
+        fs, path = hadoop_fs(self.spark, f"{self.state_dir}/_commits/{version}")
+        fs.create(path, True).close()
+
+    # -- reading state ----------------------------------------------------
+
+    def paths(self, version: int | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], PATHS_SCHEMA)
+        return self.spark.read.parquet(f"{self._version_dir(v)}/paths")
+
+    def _rows(self, table: str, version: int | None) -> DataFrame:
+        if version is None:
+            schema = T.StructType([T.StructField("path", T.StringType())] + TABLE_SCHEMAS[table].fields)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self._version_dir(version)}/rows/{table}")
+
+    def table(self, table: str, version: int | None = None) -> DataFrame:
+        """The published table of the last committed (or given) version."""
+        v = self.latest() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        return self.spark.read.parquet(f"{self._version_dir(v)}/tables/{table}")
+
+    def output_path(self, name: str, version: int | None = None) -> str:
+        v = self.latest() if version is None else version
+        return f"{self._version_dir(v)}/{name}"
+
+    # -- applying a batch -------------------------------------------------
+
+    def apply(self, deliveries: DataFrame, version: int) -> bool:
+        """Apply a batch of ``feed_files`` rows as version ``version``.
+
+        Returns False when that version was already committed.
+        """
+        committed = self.committed_versions()
+        if version in committed:
+            return False
+        prev = max((v for v in committed if v < version), default=None)
+        out = self._version_dir(version)
+
+        batch = resolve_current(document_deliveries(deliveries, self.tables).drop("dataset"))
+        parts = path_parts("path")
+        batch = batch.select(
+            "path",
+            parts["dataset"].alias("dataset"),
+            parts["state"].alias("state"),
+            parts["year"].alias("year"),
+            parts["quarter"].alias("quarter"),
+            "file_id",
+            "received_at",
+            json_reject_reason("body").isNull().alias("valid"),
+            "body",
+        )
+        old = self.paths(prev).alias("o")
+        newer = (
+            batch.alias("b")
+            .join(old, F.col("b.path") == F.col("o.path"), "left")
+            .where(
+                F.col("o.path").isNull()
+                | (F.col("b.received_at") > F.col("o.received_at"))
+                | (
+                    (F.col("b.received_at") == F.col("o.received_at"))
+                    & (F.col("b.file_id") > F.col("o.file_id"))
+                )
+            )
+            .select("b.*")
+        )
+        changed_dir = f"{out}/changed"
+        newer.write.mode("overwrite").parquet(changed_dir)
+        changed = self.spark.read.parquet(changed_dir)
+
+        paths = (
+            self.paths(prev)
+            .join(changed.select("path"), "path", "left_anti")
+            .unionByName(changed.drop("body"))
+        )
+        paths.write.mode("overwrite").parquet(f"{out}/paths")
+
+        for t in self.tables:
+            docs = changed.where(
+                (F.col("dataset") == DATASET_OF_TABLE[t]) & F.col("valid")
+            ).select("path", "state", "year", "quarter", F.col("body").cast("string").alias("text"))
+            fresh = flatten_documents(docs, t, extra=["path"]).dropDuplicates()
+            rows = (
+                self._rows(t, prev)
+                .join(changed.select("path"), "path", "left_anti")
+                .unionByName(fresh)
+            )
+            rows.write.mode("overwrite").parquet(f"{out}/rows/{t}")
+            self.spark.read.parquet(f"{out}/rows/{t}").drop("path").dropDuplicates().write.mode(
+                "overwrite"
+            ).parquet(f"{out}/tables/{t}")
+        if self.derive is not None:
+            self.derive(self, version)
+        self._commit(version)
+        return True
