@@ -310,7 +310,11 @@ def top_district_share_by_state_year_df(map_transaction: DataFrame) -> DataFrame
         "*",
         F.sum("amount").over(w).alias("__total"),
         F.row_number().over(
-            w.orderBy(F.col("amount").desc_nulls_last(), F.col("district").asc_nulls_last())
+            w.orderBy(
+                (F.col("district").isNull() | F.col("amount").isNull()).asc(),
+                F.col("amount").desc(),
+                F.col("district").asc(),
+            )
         ).alias("__pos"),
     )
     return ranked.where(
