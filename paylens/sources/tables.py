@@ -28,13 +28,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table exported by ``export_tables_csv``: header line, quotes doubled,
-    NULL as an empty field, blanks kept."""
+    NULL as an empty field, empty text as ``""``, blanks kept.
+
+    Spark's reader turns a field equal to ``nullValue`` into NULL after
+    unquoting, so with the default ``""`` an exported empty text would come
+    back NULL.  Naming a NUL character as the null marker keeps the two
+    apart: an unquoted empty field is still NULL, a quoted one is ``""``.
+    """
     return spark.read.csv(
         f"{folder.rstrip('/')}/{name}",
         schema=TABLE_SCHEMAS[name],
         header=True,
         escape='"',
         quote='"',
+        nullValue="\u0000",
+        emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         multiLine=True,
