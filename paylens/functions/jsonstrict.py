@@ -16,7 +16,7 @@ non-blank character tells whether that value is an object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Options that make Spark's JSON parser as strict as the JSON grammar;
@@ -75,3 +75,31 @@ def json_reject_reason(body: Column | str = "body") -> Column:
         .when(single, F.lit("not_object"))
         .otherwise(F.lit("bad_json"))
     )
+
+
+def with_reject_reason(df: DataFrame, body: str = "body", out: str = "reason") -> DataFrame:
+    """Add ``out`` = ``json_reject_reason(body)``, parsing each body once.
+
+    The wrapper parse is materialised as its own column first; Spark keeps a
+    non-trivial expression that is referenced several times in its own
+    projection rather than inlining it into every CASE branch.
+    """
+    text_col, wrap_col = f"__{out}_text", f"__{out}_wrap"
+    wrapped = F.concat(F.lit('{"doc":'), F.col(text_col), F.lit(',"eof":true}'))
+    staged = df.withColumn(text_col, body_text(body)).withColumn(
+        wrap_col, F.from_json(wrapped, "map<string,string>", STRICT_JSON_OPTIONS)
+    )
+    m = F.col(wrap_col)
+    single = (
+        m.isNotNull()
+        & (F.map_keys(m) == F.array(F.lit("doc"), F.lit("eof")))
+        & (F.element_at(m, F.lit("eof")) == F.lit("true"))
+    )
+    reason = (
+        F.when(F.octet_length(body) == 0, F.lit("empty"))
+        .when(F.col(text_col).isNull(), F.lit("not_utf8"))
+        .when(single & _starts_with_object(F.col(text_col)), F.lit(None).cast("string"))
+        .when(single, F.lit("not_object"))
+        .otherwise(F.lit("bad_json"))
+    )
+    return staged.withColumn(out, reason).drop(text_col, wrap_col)

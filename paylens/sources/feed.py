@@ -5,13 +5,20 @@ path can be delivered many times (restated figures, damaged copies), a log
 line can repeat in full, and deliveries arrive late and out of period order.
 
 The *current* file of a path is its delivery with the latest ``received_at``,
-ties going to the largest ``file_id``.  Resolving it is two aggregations, both
-with map-side partial aggregation, so a path delivered millions of times, or a
-log line copied millions of times, never lands whole on one task:
-
-1. group by ``(path, file_id)`` - collapses copied log lines;
-2. group by ``path`` - counts deliveries and keeps the latest body with
-   ``max_by``.
+ties going to the largest ``file_id``.  It is resolved without moving bodies
+through an aggregation:
+
+1. ``(received_at, file_id)`` is packed into one sortable DECIMAL(38,0), so
+   ``max`` over it runs in a hash aggregate with map-side partial
+   aggregation; grouping first by ``(path, file_id)`` collapses copied log
+   lines and gives the distinct delivery count.  A path delivered millions
+   of times, or a line copied millions of times, is combined before the
+   shuffle.  This step reads only the three key columns.
+2. The winning deliveries are fetched by joining the log with the winners
+   (one row per path) on ``(path, key)``; adaptive execution broadcasts the
+   winners when their measured size is small and otherwise splits skewed
+   partitions.
+3. Copies of a winning line are dropped, keeping one row per path.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.feedpath import path_parts
-from paylens.functions.jsonstrict import json_reject_reason
+from paylens.functions.jsonstrict import with_reject_reason
 from paylens.schemas import DATASET_OF_TABLE
 
 
@@ -48,24 +55,26 @@ def document_deliveries(feed: DataFrame, tables: list[str] | None = None) -> Dat
     return feed.withColumn("dataset", parts["dataset"]).where(F.col("dataset").isNotNull())
 
 
+def delivery_order(received_at: str = "received_at", file_id: str = "file_id"):
+    """One DECIMAL(38,0) that orders deliveries by arrival, then file id."""
+    micros = F.unix_micros(F.col(received_at)).cast("decimal(38,0)")
+    fid = F.col(file_id).cast("decimal(38,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
+    scale = F.expr("CAST('100000000000000000000' AS DECIMAL(38,0))")
+    return (micros * scale + fid).cast("decimal(38,0)")
+
+
 def resolve_current(deliveries: DataFrame) -> DataFrame:
-    """Latest delivery per path: ``path, file_id, received_at, body,
-    deliveries`` where ``deliveries`` counts distinct file ids."""
-    per_delivery = deliveries.groupBy("path", "file_id").agg(
-        F.max("received_at").alias("received_at"), F.any_value("body").alias("body")
+    """Latest delivery per path: the delivery's columns plus ``deliveries``,
+    the number of distinct file ids of the path."""
+    keyed = deliveries.withColumn("__order", delivery_order())
+    per_delivery = keyed.groupBy("path", "file_id").agg(F.max("__order").alias("__order"))
+    winners = per_delivery.groupBy("path").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("__order").alias("__order")
     )
-    latest = per_delivery.groupBy("path").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max_by(
-            F.struct("file_id", "received_at", "body"), F.struct("received_at", "file_id")
-        ).alias("cur"),
-    )
-    return latest.select(
-        "path",
-        F.col("cur.file_id").alias("file_id"),
-        F.col("cur.received_at").alias("received_at"),
-        F.col("cur.body").alias("body"),
-        "deliveries",
+    return (
+        keyed.join(winners, ["path", "__order"], "inner")
+        .dropDuplicates(["path"])
+        .drop("__order")
     )
 
 
@@ -78,8 +87,7 @@ def current_files(feed: DataFrame, tables: list[str] | None = None) -> DataFrame
     """
     cur = resolve_current(document_deliveries(feed, tables).drop("dataset"))
     parts = path_parts("path")
-    reason = json_reject_reason("body")
-    return cur.select(
+    keyed = cur.select(
         "path",
         parts["dataset"].alias("dataset"),
         parts["state"].alias("state"),
@@ -88,10 +96,13 @@ def current_files(feed: DataFrame, tables: list[str] | None = None) -> DataFrame
         "file_id",
         "received_at",
         "deliveries",
-        reason.alias("reason"),
-        reason.isNull().alias("valid"),
         "body",
     )
+    checked = with_reject_reason(keyed)
+    return checked.select(
+        "path", "dataset", "state", "year", "quarter", "file_id", "received_at", "deliveries",
+        "reason", F.col("reason").isNull().alias("valid"), "body",
+    )
 
 
 def valid_documents(current: DataFrame, table: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.functions.feedpath import path_parts
-from paylens.functions.jsonstrict import json_reject_reason
+from paylens.functions.jsonstrict import with_reject_reason
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLE_SCHEMAS
 from paylens.session import hadoop_fs
@@ -116,16 +116,20 @@ class FeedTableMaintainer:
 
         batch = resolve_current(document_deliveries(deliveries, self.tables).drop("dataset"))
         parts = path_parts("path")
-        batch = batch.select(
-            "path",
-            parts["dataset"].alias("dataset"),
-            parts["state"].alias("state"),
-            parts["year"].alias("year"),
-            parts["quarter"].alias("quarter"),
-            "file_id",
-            "received_at",
-            json_reject_reason("body").isNull().alias("valid"),
-            "body",
+        batch = with_reject_reason(
+            batch.select(
+                "path",
+                parts["dataset"].alias("dataset"),
+                parts["state"].alias("state"),
+                parts["year"].alias("year"),
+                parts["quarter"].alias("quarter"),
+                "file_id",
+                "received_at",
+                "body",
+            )
+        ).select(
+            "path", "dataset", "state", "year", "quarter", "file_id", "received_at",
+            F.col("reason").isNull().alias("valid"), "body",
         )
         old = self.paths(prev).alias("o")
         newer = (

@@ -68,3 +68,44 @@ def test_load_audit_counts(spark, folder):
         assert audit[table].rows_extracted == len(extracted), table
         assert audit[table].rows_written == len(distinct), table
         assert audit[table].duplicates_dropped == len(extracted) - len(distinct)
+
+
+def test_restated_paths_match_brute_force(spark, folder):
+    from paylens.plans.feedlog import restated_paths_df
+
+    rows = _feed_rows(folder)
+    by_path = {}
+    for fid, path, rec, body in rows:
+        if brute.parse_path(path) is not None:
+            by_path.setdefault(path, {})[fid] = (rec, body)
+    exp = {}
+    for path, dels in by_path.items():
+        bodies = {b for _, b in dels.values()}
+        if len(bodies) >= 2:
+            cur = max(dels, key=lambda f: (dels[f][0], f))
+            exp[path] = (len(dels), len(bodies), brute.reason(dels[cur][1]) is None)
+    got = {r.path: (r.deliveries, r.distinct_bodies, r.current_valid)
+           for r in restated_paths_df(read_feed(spark, folder)).collect()}
+    assert got == exp
+
+
+def test_late_deliveries_match_brute_force(spark, folder):
+    import datetime as dt
+
+    from paylens.plans.feedlog import late_deliveries_df
+
+    exp = {}
+    for path, (fid, rec, body, n) in brute.current(_feed_rows(folder)).items():
+        _, state, year, quarter = brute.parse_path(path)
+        if year is None or quarter not in ("1", "2", "3", "4"):
+            continue
+        q = int(quarter)
+        end = dt.datetime(year + (q == 4), 1 if q == 4 else 3 * q + 1, 1, tzinfo=dt.timezone.utc)
+        received = rec.to_pydatetime() if hasattr(rec, "to_pydatetime") else rec
+        if received.tzinfo is None:
+            received = received.replace(tzinfo=dt.timezone.utc)
+        if received > end + dt.timedelta(days=90):
+            exp[path] = (year, q, (received - end).days)
+    got = {r.path: (r.year, r.quarter, r.days_late)
+           for r in late_deliveries_df(read_feed(spark, folder)).collect()}
+    assert got == exp
