@@ -18,14 +18,17 @@ table job prunes to its dataset.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.dedup import dedup_rows
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLES
-from paylens.session import run_folder
-from paylens.sinks import replace_if_rows, write_csv, write_parquet
+from paylens.session import hadoop_fs, run_folder
+from paylens.sinks import write_csv, write_parquet
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
 
@@ -114,12 +117,37 @@ def top_states_from_feed(
     return top_states_by_amount_df(flatten_agg_transaction(spark, data_dir), k=k, unit=unit)
 
 
+def _load_one(
+    spark: SparkSession, current: DataFrame, table: str, out_dir: str, work: str, export_csv: bool
+) -> tuple[str, int, int]:
+    """Flatten, deduplicate and write one table; returns (table, extracted,
+    written).  The grouped rows with their multiplicity are staged once; the
+    audit counts come from the staged files, and only a non-empty result is
+    written over the table."""
+    rows = flatten_documents(valid_documents(current, table), table)
+    staged = f"{work}/{table}-rows"
+    write_parquet(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n")), staged)
+    counted = spark.read.parquet(staged)
+    extracted, written = counted.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)), F.count(F.lit(1))
+    ).first()
+    final = f"{out_dir}/{table}.parquet"
+    if written > 0:
+        write_parquet(counted.drop("__n"), final)
+        if export_csv:
+            write_csv(spark.read.parquet(final), f"{out_dir}/csv/{table}")
+    fs, jstaged = hadoop_fs(spark, staged)
+    fs.delete(jstaged, True)
+    return table, int(extracted), int(written)
+
+
 def load_tables(
     spark: SparkSession,
     feed: DataFrame,
     out_dir: str,
     export_csv: bool = True,
     tables: list[str] | None = None,
+    parallel_tables: int = 3,
 ) -> DataFrame:
     """Full refresh of the flat tables from a delivery log.
 
@@ -128,48 +156,39 @@ def load_tables(
     ``<out_dir>/csv/<table>``, rejected bodies in ``<out_dir>/quarantine`` and
     returns one row per table: ``table_name, files_read, files_rejected,
     rows_extracted, duplicates_dropped, rows_written``.
+
+    The tables are independent Spark jobs over the same staged current
+    files; up to ``parallel_tables`` of them are submitted at once so that
+    small tables do not leave the cluster idle.
     """
     tables = tables or TABLES
-    work = f"{out_dir.rstrip('/')}/_work"
+    out_dir = out_dir.rstrip("/")
+    work = f"{out_dir}/_work-{uuid.uuid4().hex[:12]}"
     current = stage_current_files(spark, feed, work, tables)
-    quarantine(current, f"{out_dir.rstrip('/')}")
-    report = []
-    for table in tables:
-        rows = flatten_documents(valid_documents(current, table), table)
-        counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
-        staged = f"{work}/{table}-counted"
-        write_parquet(counted, staged)
-        counted = spark.read.parquet(staged)
-        extracted = counted.agg(F.sum("__n")).first()[0] or 0
-        written = replace_if_rows(
-            spark, counted.drop("__n"), f"{out_dir.rstrip('/')}/{table}.parquet", work
+    quarantine(current, out_dir)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        results = list(
+            pool.map(lambda t: _load_one(spark, current, t, out_dir, work, export_csv), tables)
         )
-        if written and export_csv:
-            write_csv(
-                spark.read.parquet(f"{out_dir.rstrip('/')}/{table}.parquet"),
-                f"{out_dir.rstrip('/')}/csv/{table}",
-            )
-        report.append((table, int(extracted), int(extracted) - written, written))
+    fs, jwork = hadoop_fs(spark, work)
     files = (
         current.groupBy("dataset")
         .agg(
             F.count(F.lit(1)).alias("files_read"),
             F.count(F.when(~F.col("valid"), 1)).alias("files_rejected"),
         )
+        .collect()
     )
-    names = spark.createDataFrame(
-        [(t, DATASET_OF_TABLE[t], e, d, w) for t, e, d, w in report],
-        "table_name string, dataset string, rows_extracted bigint, "
+    fs.delete(jwork, True)
+    per_dataset = {r.dataset: (r.files_read, r.files_rejected) for r in files}
+    report = [
+        (t, *per_dataset.get(DATASET_OF_TABLE[t], (0, 0)), e, e - w, w) for t, e, w in results
+    ]
+    return spark.createDataFrame(
+        report,
+        "table_name string, files_read bigint, files_rejected bigint, rows_extracted bigint, "
         "duplicates_dropped bigint, rows_written bigint",
     )
-    return names.join(files, "dataset", "left").select(
-        "table_name",
-        F.coalesce("files_read", F.lit(0)).cast("bigint").alias("files_read"),
-        F.coalesce("files_rejected", F.lit(0)).cast("bigint").alias("files_rejected"),
-        "rows_extracted",
-        "duplicates_dropped",
-        "rows_written",
-    )
 
 
 def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,15 @@
-"""Writers for tables, CSV exports and quarantined files.
+"""Writers for tables and CSV exports.
 
-Tables are Parquet folders.  ``replace_if_rows`` gives the load's rule that a
-table with no rows is not written, so an earlier copy survives: the new rows
-are first written to a staging folder of this run, counted from the written
-files, and only then copied over the old table.  Readers never see a half
-written table in place of the old one except during Spark's own overwrite.
+Tables are Parquet folders written with Spark's overwrite mode.  Jobs that
+must not replace a table with an empty one (the full load) stage their rows
+in a folder of the run first and write the table only when rows exist.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.schemas import TABLE_SCHEMAS
-from paylens.session import hadoop_fs
 
 # CSV dialect of the exports: header line, fields with a comma, quote or line
 # break quoted with quotes doubled, NULL as an empty field, empty text as "",
@@ -41,21 +36,6 @@ def count_parquet(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def replace_if_rows(spark: SparkSession, df: DataFrame, path: str, staging_root: str) -> int:
-    """Write ``df`` over the table at ``path`` unless it has no rows.
-
-    Returns the number of rows written (0 when the old table was kept).
-    """
-    staged = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    write_parquet(df, staged)
-    n = count_parquet(spark, staged)
-    if n > 0:
-        write_parquet(spark.read.parquet(staged), path)
-    fs, jstaged = hadoop_fs(spark, staged)
-    fs.delete(jstaged, True)
-    return n
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV folder with a header line, replacing the old folder."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

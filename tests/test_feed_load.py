@@ -109,3 +109,23 @@ def test_late_deliveries_match_brute_force(spark, folder):
     got = {r.path: (r.year, r.quarter, r.days_late)
            for r in late_deliveries_df(read_feed(spark, folder)).collect()}
     assert got == exp
+
+
+def test_full_load_report_and_tables(spark, folder, tmp_path):
+    from paylens.plans.ingest import load_tables
+    from paylens.sources.tables import read_table
+
+    rows = _feed_rows(folder)
+    cur = brute.current(rows)
+    out = str(tmp_path / "load")
+    report = {r.table_name: r for r in load_tables(spark, read_feed(spark, folder), out).collect()}
+    for table in TABLES:
+        ds = brute.TABLE_DATASET[table]
+        files = [body for p, (_, _, body, _) in cur.items() if brute.parse_path(p)[0] == ds]
+        extracted, distinct = brute.load_table(rows, table)
+        r = report[table]
+        assert r.files_read == len(files)
+        assert r.files_rejected == sum(brute.reason(b) is not None for b in files)
+        assert (r.rows_extracted, r.rows_written) == (len(extracted), len(distinct))
+        got = [tuple(x) for x in read_table(spark, out, table).collect()]
+        assert sorted(got, key=_key) == sorted(distinct, key=_key)
