@@ -19,7 +19,6 @@ table job prunes to its dataset.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from paylens.operators.dedup import dedup_rows
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLES
-from paylens.session import hadoop_fs, run_folder
+from paylens.session import hadoop_fs, run_concurrently, run_folder
 from paylens.sinks import write_csv, write_parquet
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
@@ -166,10 +165,9 @@ def load_tables(
     work = f"{out_dir}/_work-{uuid.uuid4().hex[:12]}"
     current = stage_current_files(spark, feed, work, tables)
     quarantine(current, out_dir)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        results = list(
-            pool.map(lambda t: _load_one(spark, current, t, out_dir, work, export_csv), tables)
-        )
+    results = run_concurrently(
+        lambda t: _load_one(spark, current, t, out_dir, work, export_csv), tables, parallel_tables
+    )
     fs, jwork = hadoop_fs(spark, work)
     files = (
         current.groupBy("dataset")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.schemas import TABLES
-from paylens.session import run_folder
+from paylens.session import run_concurrently, run_folder
 from paylens.sinks import write_csv, write_parquet
 from paylens.sources.tables import read_table, table_path
 
@@ -23,13 +23,13 @@ def dedup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write each table's distinct rows to ``out_dir`` and report
     ``table_name, rows_before, rows_after``.  Deduplicating again changes
     nothing."""
-    report = []
-    for t in TABLES:
+
+    def one(t: str) -> tuple[str, int, int]:
         df = read_table(spark, data_dir, t)
         write_parquet(df.dropDuplicates(), table_path(out_dir, t))
-        before = df.count()
-        after = spark.read.parquet(table_path(out_dir, t)).count()
-        report.append((t, before, after))
+        return t, df.count(), spark.read.parquet(table_path(out_dir, t)).count()
+
+    report = run_concurrently(one, TABLES)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
@@ -41,13 +41,15 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """One CSV folder per table (header line, no index column, NULL as an
     empty field, quotes doubled, blanks kept), replacing an older export; a
     table with no rows is skipped.  Reports ``table_name, rows_exported``."""
-    report = []
-    for t in TABLES:
+
+    def one(t: str) -> tuple[str, int]:
         df = read_table(spark, data_dir, t)
         n = df.count()
         if n > 0:
             write_csv(df, f"{out_dir.rstrip('/')}/{t}")
-        report.append((t, n))
+        return t, n
+
+    report = run_concurrently(one, TABLES)
     return spark.createDataFrame(report, "table_name string, rows_exported bigint")
 
 
@@ -78,14 +80,16 @@ def write_layout(df: DataFrame, path: str, partitions: int | None = None) -> Non
 def layout_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Rewrite the four most queried tables by year and state; report
     ``table_name, year, rows`` from the rewritten tables."""
-    frames = []
-    for t in LAYOUT_TABLES:
+
+    def one(t: str) -> DataFrame:
         write_layout(read_table(spark, data_dir, t), table_path(out_dir, t))
         written = spark.read.parquet(table_path(out_dir, t))
-        frames.append(
+        return (
             written.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(t).alias("table_name"), F.col("year").cast("int"), "rows")
         )
+
+    frames = run_concurrently(one, LAYOUT_TABLES)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

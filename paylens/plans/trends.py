@@ -278,13 +278,19 @@ FROM tx FULL OUTER JOIN ins ON tx.state = ins.state AND tx.district IS NOT DISTI
 
 def state_share_hhi_by_year_df(agg_transaction: DataFrame) -> DataFrame:
     """Herfindahl index of state amounts per year: 10000 * sum of squared
-    shares over the states with a non-NULL amount."""
+    shares over the states with a non-NULL amount.
+
+    Computed as 10000 * sum(a^2) / (sum(a))^2 in one aggregation over the
+    per-state sums, so no task ever holds all states of a year."""
     per = agg_transaction.groupBy("year", "state").agg(F.sum("amount").alias("amount"))
-    total = F.sum("amount").over(Window.partitionBy("year"))
-    shares = per.select("year", "amount", ratio(F.col("amount"), total).alias("share"))
-    return shares.groupBy("year").agg(
+    agg = per.groupBy("year").agg(
         F.count("amount").cast("bigint").alias("states"),
-        (F.lit(10000.0) * F.sum(F.col("share") * F.col("share"))).alias("hhi"),
+        F.sum(F.col("amount") * F.col("amount")).alias("__sq"),
+        F.sum("amount").alias("__total"),
+    )
+    return agg.select(
+        "year", "states",
+        (F.lit(10000.0) * ratio(F.col("__sq"), F.col("__total") * F.col("__total"))).alias("hhi"),
     )
 
 
@@ -518,11 +524,12 @@ FROM p LEFT JOIN tx ON p.year = tx.year AND p.quarter = tx.quarter
 
 def states_above_average_by_year_df(agg_transaction: DataFrame) -> DataFrame:
     """Per year, states whose total amount is above that year's average state
-    total, with the ratio to that average."""
+    total, with the ratio to that average.  The yearly means are one row per
+    year, joined back to the per-state sums."""
     per = agg_transaction.groupBy("year", "state").agg(F.sum("amount").alias("amount"))
-    mean = F.avg("amount").over(Window.partitionBy("year"))
+    means = per.groupBy(F.col("year").alias("__year")).agg(F.avg("amount").alias("__mean"))
     return (
-        per.select("year", "state", "amount", mean.alias("__mean"))
+        per.join(means, F.col("year").eqNullSafe(F.col("__year")))
         .where(F.col("amount") > F.col("__mean"))
         .select("year", "state", "amount", ratio("amount", "__mean").alias("ratio"))
     )
@@ -564,12 +571,14 @@ FROM p
 
 def pincode_persistence_df(top_transaction: DataFrame) -> DataFrame:
     """For each listed pincode of a state: quarters listed, first and last
-    appearance and summed amount."""
+    appearance and summed amount.  Rows are first summed per quarter, so
+    the first/last search runs over one row per pincode and quarter."""
     p = top_transaction.where(
         (F.col("level") == F.lit("pincode")) & F.col("entity").isNotNull()
     )
-    per = p.groupBy("state", "entity").agg(
-        F.count_distinct("year", "quarter").cast("bigint").alias("quarters"),
+    per_q = p.groupBy("state", "entity", "year", "quarter").agg(F.sum("amount").alias("amount"))
+    per = per_q.groupBy("state", "entity").agg(
+        F.count(F.lit(1)).cast("bigint").alias("quarters"),
         F.min(F.struct("year", "quarter")).alias("__first"),
         F.max(F.struct("year", "quarter")).alias("__last"),
         F.sum("amount").alias("amount"),

@@ -52,3 +52,19 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def run_concurrently(fn, items, workers: int = 3) -> list:
+    """``[fn(x) for x in items]``, submitting up to ``workers`` at once.
+
+    Spark runs jobs submitted from several driver threads side by side, so
+    independent per-table jobs over small tables share the cluster instead of
+    queueing; results keep the order of ``items``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))

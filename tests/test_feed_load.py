@@ -27,9 +27,6 @@ def _key(row):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
-    if request.param == "odd":
-        return os.path.join(os.path.dirname(data_root.rstrip("/")) if not os.path.isdir(
-            os.path.join(data_root, "odd")) else data_root, "odd")
     return os.path.join(data_root, request.param)
 
 
