@@ -189,6 +189,14 @@ def load_tables(
     )
 
 
+def load_tree(spark: SparkSession, root: str, out_dir: str, export_csv: bool = True) -> DataFrame:
+    """Full refresh of the nine tables from a folder tree of JSON documents
+    (``<root>/<dataset>/country/<c>/state/<state>/<year>/<q>.json``)."""
+    from paylens.sources.tree import read_json_tree
+
+    return load_tables(spark, read_json_tree(spark, root), out_dir, export_csv)
+
+
 def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh into a fresh run folder; one row per table with
     ``table_name, files_read, files_rejected, rows_written``."""

@@ -50,3 +50,19 @@ def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
+
+
+def register_tables(spark: SparkSession, folder: str, tables: list[str] | None = None) -> list[str]:
+    """Register the stored tables of a folder as temporary views under their
+    own names, so SQL such as ``SELECT state, SUM(amount) FROM
+    agg_transaction GROUP BY state`` runs through ``spark.sql``.  Tables
+    missing from the folder are skipped; returns the names registered."""
+    from paylens.schemas import TABLES
+    from paylens.session import path_exists
+
+    done = []
+    for name in tables or TABLES:
+        if path_exists(spark, table_path(folder, name)):
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+            done.append(name)
+    return done
