@@ -18,7 +18,8 @@ through an aggregation:
    (one row per path) on ``(path, key)``; adaptive execution broadcasts the
    winners when their measured size is small and otherwise splits skewed
    partitions.
-3. Copies of a winning line are dropped, keeping one row per path.
+3. Copies of a winning line are dropped, keeping one row per path; the
+   winner's key is unique per path, so this reuses the join's partitioning.
 """
 
 from __future__ import annotations
@@ -71,9 +72,11 @@ def resolve_current(deliveries: DataFrame) -> DataFrame:
     winners = per_delivery.groupBy("path").agg(
         F.count(F.lit(1)).alias("deliveries"), F.max("__order").alias("__order")
     )
+    # Deduplicating on the join keys keeps the join's partitioning, so copies
+    # of a winning line are dropped without another exchange.
     return (
         keyed.join(winners, ["path", "__order"], "inner")
-        .dropDuplicates(["path"])
+        .dropDuplicates(["path", "__order"])
         .drop("__order")
     )
 
