@@ -604,3 +604,77 @@ WITH p AS (SELECT * FROM top_transaction WHERE level = 'pincode' AND entity IS N
 SELECT state, entity, quarters, f.y AS first_year, f.q AS first_quarter,
        l.y AS last_year, l.q AS last_quarter, amount FROM g
 """
+
+
+def brand_share_by_year_df(agg_user: DataFrame) -> DataFrame:
+    """Each device brand's percent of the year's users (rows with a NULL brand
+    count in the year's total and form their own group), to follow how device
+    concentration moves."""
+    per = agg_user.groupBy("year", "brand").agg(F.sum("count").alias("users"))
+    totals = per.groupBy(F.col("year").alias("__year")).agg(F.sum("users").alias("__total"))
+    return per.join(totals, F.col("year").eqNullSafe(F.col("__year"))).select(
+        "year", "brand", F.col("users").cast("bigint").alias("users"),
+        pct("users", "__total").alias("share_pct"),
+    )
+
+
+def brand_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brand_share_by_year_df(_t(spark, data_dir, "agg_user"))
+
+
+BRAND_SHARE_BY_YEAR_SQL = """
+WITH b AS (SELECT year, brand, SUM(count) AS users FROM agg_user GROUP BY year, brand)
+SELECT year, brand, CAST(users AS BIGINT) AS users,
+       CAST(100.0 * users / NULLIF(SUM(users) OVER (PARTITION BY year), 0) AS DOUBLE) AS share_pct
+FROM b
+"""
+
+
+def district_concentration_by_state_df(map_transaction: DataFrame, k: int = 3) -> DataFrame:
+    """Per state, the percent of its all-time district-table amount held by
+    its k largest districts (ties to the smaller name); rows with a NULL
+    district count in the total but are never among the k."""
+    per = map_transaction.groupBy("state", "district").agg(F.sum("amount").alias("amount"))
+    w = Window.partitionBy("state").orderBy(
+        (F.col("district").isNull() | F.col("amount").isNull()).asc(),
+        F.col("amount").desc(),
+        F.col("district").asc(),
+    )
+    ranked = per.withColumn("__pos", F.row_number().over(w))
+    eligible = F.col("district").isNotNull() & F.col("amount").isNotNull()
+    agg = ranked.groupBy("state").agg(
+        F.count(F.when(F.col("district").isNotNull(), 1)).cast("bigint").alias("districts"),
+        F.sum(F.when(eligible & (F.col("__pos") <= k), F.col("amount"))).alias("__top"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return agg.select(
+        "state", "districts", "total_amount", pct("__top", "total_amount").alias("top_share_pct")
+    )
+
+
+def district_concentration_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_concentration_by_state_df(_t(spark, data_dir, "map_transaction"))
+
+
+DISTRICT_CONCENTRATION_BY_STATE_SQL = """
+WITH d AS (SELECT state, district, SUM(amount) AS amount FROM map_transaction GROUP BY state, district),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY state
+                 ORDER BY (district IS NULL OR amount IS NULL), amount DESC, district) AS pos FROM d)
+SELECT state, CAST(COUNT(district) AS BIGINT) AS districts, SUM(amount) AS total_amount,
+       CAST(100.0 * SUM(CASE WHEN district IS NOT NULL AND amount IS NOT NULL AND pos <= 3 THEN amount END)
+            / NULLIF(SUM(amount), 0) AS DOUBLE) AS top_share_pct
+FROM r GROUP BY state
+"""
+
+
+def insurance_growth_by_state_df(agg_insurance: DataFrame) -> DataFrame:
+    """Per state, yearly insurance amount and percent change from the state's
+    previous year present, to 1 place."""
+    return state_yoy_growth_df(agg_insurance)
+
+
+def insurance_growth_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insurance_growth_by_state_df(_t(spark, data_dir, "agg_insurance"))
+
+
+INSURANCE_GROWTH_BY_STATE_SQL = STATE_YOY_GROWTH_SQL.replace("agg_transaction", "agg_insurance")
