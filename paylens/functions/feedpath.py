@@ -1,7 +1,8 @@
 """Keys taken from a delivery path.
 
 A document lives at ``<dataset>/country/<c>/state/<state>/<year>/<q>.json``
-where ``<dataset>`` is one of the nine dataset folders.  Paths of any other
+where ``<dataset>`` is one of the registered dataset folders (nine by
+default, see ``paylens.schemas.register_dataset``).  Paths of any other
 depth or suffix (``.bak``, ``.md``, a file one folder too shallow or deep) are
 not documents.  The state folder is used as written; the year is an INT only
 when the folder is all digits; the quarter is the file name without ``.json``
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import DATASET_OF_TABLE
 
-DATASETS: list[str] = list(DATASET_OF_TABLE.values())
 
-PATH_PATTERN = (
-    "^("
-    + "|".join(d.replace("/", "\\/") for d in DATASETS)
-    + ")/country/([^/]+)/state/([^/]+)/([^/]+)/([^/]+)\\.json$"
-)
+def path_pattern() -> str:
+    """Regular expression of a document path; longer dataset folders are
+    tried first so that one folder may extend another."""
+    datasets = sorted(DATASET_OF_TABLE.values(), key=len, reverse=True)
+    return (
+        "^("
+        + "|".join(d.replace("/", "\\/") for d in datasets)
+        + ")/country/([^/]+)/state/([^/]+)/([^/]+)/([^/]+)\\.json$"
+    )
 
 
 def path_parts(path: Column | str = "path") -> dict[str, Column]:
@@ -30,11 +34,12 @@ def path_parts(path: Column | str = "path") -> dict[str, Column]:
     ``dataset`` is NULL for a path that is not a document of the nine datasets.
     """
     p = F.col(path) if isinstance(path, str) else path
-    ok = p.rlike(PATH_PATTERN)
-    year_text = F.regexp_extract(p, PATH_PATTERN, 4)
+    pattern = path_pattern()
+    ok = p.rlike(pattern)
+    year_text = F.regexp_extract(p, pattern, 4)
     return {
-        "dataset": F.when(ok, F.regexp_extract(p, PATH_PATTERN, 1)),
-        "state": F.when(ok, F.regexp_extract(p, PATH_PATTERN, 3)),
+        "dataset": F.when(ok, F.regexp_extract(p, pattern, 1)),
+        "state": F.when(ok, F.regexp_extract(p, pattern, 3)),
         "year": F.when(ok & year_text.rlike("^[0-9]+$"), year_text.try_cast("int")),
-        "quarter": F.when(ok, F.regexp_extract(p, PATH_PATTERN, 5)),
+        "quarter": F.when(ok, F.regexp_extract(p, pattern, 5)),
     }

@@ -166,3 +166,11 @@ def flatten_documents(docs: DataFrame, table: str, extra: list[str] | None = Non
     return out.select(
         *extra, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
+
+
+def register_shape(shape: str, doc_schema: str, rows: Callable[[Column], Column]) -> None:
+    """Add a document shape: ``doc_schema`` is the DDL of the document (with
+    a top-level ``data`` field) and ``rows(data)`` returns an array of structs
+    whose fields are the table's columns after ``state, year, quarter``."""
+    DOC_SCHEMAS[shape] = doc_schema
+    ROW_BUILDERS[shape] = rows

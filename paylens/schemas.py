@@ -108,3 +108,30 @@ FEED_SCHEMA = T.StructType(
         T.StructField("body", T.BinaryType()),
     ]
 )
+
+
+def register_dataset(
+    table: str,
+    folder: str,
+    table_schema: T.StructType,
+    shape: str,
+    doc_schema: str | None = None,
+) -> None:
+    """Add a dataset: documents under ``folder`` flatten into ``table``.
+
+    ``shape`` names a row builder (an existing one, or one added with
+    ``paylens.operators.flatten.register_shape``); ``doc_schema`` is the DDL of
+    its documents when the shape is new.  Every loader (current files,
+    quarantine, flattening, full load, upserts, streaming) then handles the
+    new table like the nine built-in ones.
+    """
+    if doc_schema is not None:
+        DOC_SCHEMAS[shape] = doc_schema
+    if shape not in DOC_SCHEMAS:
+        raise ValueError(f"unknown document shape {shape!r}")
+    TABLE_SCHEMAS[table] = T.StructType(list(table_schema.fields))
+    if table not in TABLES:
+        TABLES.append(table)
+    DATASET_OF_TABLE[table] = folder
+    TABLE_OF_DATASET[folder] = table
+    SHAPE_OF_TABLE[table] = shape

@@ -43,3 +43,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def table_columns(table: str) -> list[str]:
     return [f.name for f in TABLE_SCHEMAS[table].fields]
+
+
+def declare_tables(spark: SparkSession, folder: str, tables: list[str] | None = None) -> list[str]:
+    """Create every missing table of ``folder`` as an empty typed Parquet
+    table; existing tables are left alone.  Returns the names created."""
+    from paylens.schemas import TABLES
+    from paylens.session import path_exists
+
+    created = []
+    for t in tables or list(TABLES):
+        path = f"{folder.rstrip('/')}/{t}.parquet"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], TABLE_SCHEMAS[t]).write.mode("errorifexists").parquet(path)
+            created.append(t)
+    return created

@@ -62,3 +62,51 @@ def test_load_tree(spark, tree, tmp_path):
 
 def test_missing_tree_is_empty(spark, tmp_path):
     assert read_json_tree(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_declare_tables_is_idempotent(spark, tmp_path):
+    from paylens.sinks import declare_tables
+    from paylens.schemas import TABLES
+
+    folder = str(tmp_path / "tables")
+    assert declare_tables(spark, folder) == TABLES
+    assert declare_tables(spark, folder) == []
+    assert read_table(spark, folder, "top_user").count() == 0
+
+
+def test_registered_dataset_loads_from_tree(spark, tree, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from paylens import schemas
+    from paylens.operators import flatten
+
+    saved = [(d, dict(d)) for d in (schemas.TABLE_SCHEMAS, schemas.DATASET_OF_TABLE,
+                                    schemas.TABLE_OF_DATASET, schemas.SHAPE_OF_TABLE,
+                                    schemas.DOC_SCHEMAS, flatten.ROW_BUILDERS)]
+    saved_tables = list(schemas.TABLES)
+    try:
+        # A made-up dataset of device models per state-quarter.
+        flatten.register_shape(
+            "models", "data struct<models: array<struct<model: string, users: double>>>",
+            lambda data: F.transform(F.array_compact(data["models"]), lambda m: F.struct(
+                m["model"].alias("model"), flatten.as_count(m["users"]).alias("users"))),
+        )
+        schemas.register_dataset(
+            "agg_model", "aggregated/model",
+            T.StructType(schemas.KEY_FIELDS + [T.StructField("model", T.StringType()),
+                                               T.StructField("users", T.LongType())]),
+            "models",
+        )
+        _put(tree, "aggregated/model/country/india/state/x/2020/1.json",
+             '{"data":{"models":[{"model":"m1","users":4},null,{"model":"m2","users":"5"}]}}')
+        out = str(tmp_path / "tables")
+        rep = {r.table_name: r for r in load_tree(spark, tree, out).collect()}
+        assert rep["agg_model"].rows_written == 2
+        got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/agg_model.parquet").collect())
+        assert got == [("x", 2020, "1", "m1", 4), ("x", 2020, "1", "m2", None)]
+    finally:
+        for d, copy in saved:
+            d.clear()
+            d.update(copy)
+        schemas.TABLES[:] = saved_tables
