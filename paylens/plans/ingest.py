@@ -27,7 +27,7 @@ from paylens.operators.dedup import dedup_rows
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLES
 from paylens.session import hadoop_fs, run_concurrently, run_folder
-from paylens.sinks import write_csv, write_parquet
+from paylens.sinks import read_written, write_csv, write_parquet
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
 
@@ -37,8 +37,9 @@ def stage_current_files(
     """Resolve current files, write them under ``folder`` partitioned by
     dataset, and return the written table."""
     path = f"{folder}/current_files"
-    current_files(feed, tables).write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return spark.read.parquet(path)
+    cur = current_files(feed, tables)
+    cur.write.mode("overwrite").partitionBy("dataset").parquet(path)
+    return read_written(spark, path, cur.schema)
 
 
 def quarantine(current: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def quarantine(current: DataFrame, folder: str) -> DataFrame:
     )
     path = f"{folder}/quarantine"
     write_parquet(rejected, path)
-    return rejected.sparkSession.read.parquet(path)
+    return read_written(rejected.sparkSession, path, rejected.schema)
 
 
 def flatten_table(current: DataFrame, table: str) -> DataFrame:
@@ -66,8 +67,9 @@ def flatten_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     current = stage_current_files(spark, read_feed(spark, data_dir), folder, [table])
     quarantine(current, folder)
     out = f"{folder}/{table}.parquet"
-    write_parquet(flatten_table(current, table), out)
-    return spark.read.parquet(out)
+    rows = flatten_table(current, table)
+    write_parquet(rows, out)
+    return read_written(spark, out, rows.schema)
 
 
 def flatten_agg_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +127,9 @@ def _load_one(
     written over the table."""
     rows = flatten_documents(valid_documents(current, table), table)
     staged = f"{work}/{table}-rows"
-    write_parquet(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n")), staged)
-    counted = spark.read.parquet(staged)
+    grouped = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+    write_parquet(grouped, staged)
+    counted = read_written(spark, staged, grouped.schema)
     extracted, written = counted.agg(
         F.coalesce(F.sum("__n"), F.lit(0)), F.count(F.lit(1))
     ).first()
@@ -134,7 +137,7 @@ def _load_one(
     if written > 0:
         write_parquet(counted.drop("__n"), final)
         if export_csv:
-            write_csv(spark.read.parquet(final), f"{out_dir}/csv/{table}")
+            write_csv(read_written(spark, final, rows.schema), f"{out_dir}/csv/{table}")
     fs, jstaged = hadoop_fs(spark, staged)
     fs.delete(jstaged, True)
     return table, int(extracted), int(written)

@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import TABLES
 from paylens.session import run_concurrently, run_folder
-from paylens.sinks import write_csv, write_parquet
+from paylens.sinks import replace_table, write_csv
 from paylens.sources.tables import read_table, table_path
 
 LAYOUT_TABLES = ["agg_transaction", "agg_user", "map_transaction", "top_transaction"]
 
 
 def dedup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each table's distinct rows to ``out_dir`` and report
-    ``table_name, rows_before, rows_after``.  Deduplicating again changes
-    nothing."""
+    """Write each table's distinct rows to ``out_dir`` (which may be
+    ``data_dir``: the tables are then replaced) and report ``table_name,
+    rows_before, rows_after``.  Deduplicating again changes nothing."""
 
     def one(t: str) -> tuple[str, int, int]:
         df = read_table(spark, data_dir, t)
-        write_parquet(df.dropDuplicates(), table_path(out_dir, t))
-        return t, df.count(), spark.read.parquet(table_path(out_dir, t)).count()
+        before = df.count()
+        after = replace_table(spark, df.dropDuplicates(), table_path(out_dir, t)).count()
+        return t, before, after
 
     report = run_concurrently(one, TABLES)
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
@@ -78,12 +79,14 @@ def write_layout(df: DataFrame, path: str, partitions: int | None = None) -> Non
 
 
 def layout_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Rewrite the four most queried tables by year and state; report
-    ``table_name, year, rows`` from the rewritten tables."""
+    """Rewrite the four most queried tables by year and state (in place when
+    ``out_dir`` is ``data_dir``); report ``table_name, year, rows`` from the
+    rewritten tables."""
 
     def one(t: str) -> DataFrame:
-        write_layout(read_table(spark, data_dir, t), table_path(out_dir, t))
-        written = spark.read.parquet(table_path(out_dir, t))
+        written = replace_table(
+            spark, read_table(spark, data_dir, t), table_path(out_dir, t), writer=write_layout
+        )
         return (
             written.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(t).alias("table_name"), F.col("year").cast("int"), "rows")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import pct
 from paylens.functions.text import canonical_district
-from paylens.plans.trends import _two_sided
+from paylens.operators.joins import full_outer_on
 from paylens.schemas import TABLES
 from paylens.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def agg_map_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_table(spark, data_dir, "map_transaction").groupBy(*keys).agg(
         F.sum("amount").alias("map_amount")
     )
-    j = _two_sided(a, m, keys)
+    j = full_outer_on(a, m, keys)
     return j.select(
         *keys, "agg_amount", "map_amount",
         pct(F.col("map_amount") - F.col("agg_amount"), "agg_amount").alias("diff_pct"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import pct, ratio
 from paylens.operators.growth import change_pct, previous
+from paylens.operators.joins import full_outer_on
 from paylens.operators.ranking import rank_within
 from paylens.plans.analyses import growth_tiers_frame
 from paylens.sources.tables import read_table
@@ -207,28 +208,12 @@ FROM b
 """
 
 
-def _two_sided(
-    left: DataFrame, right: DataFrame, keys: list[str], null_safe: list[str] | None = None
-) -> DataFrame:
-    """Full outer join of two aggregates on ``keys``; keys listed in
-    ``null_safe`` match NULL to NULL."""
-    null_safe = null_safe or []
-    r = right.select([F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = (left[k].eqNullSafe(r[f"__r_{k}"])) if k in null_safe else (left[k] == r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    j = left.join(r, cond, "full")
-    others = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
-    return j.select(*[F.coalesce(left[k], r[f"__r_{k}"]).alias(k) for k in keys], *others)
-
-
 def penetration_by_state_year_df(map_transaction: DataFrame, map_insurance: DataFrame) -> DataFrame:
     """Insurance amount as a percent of transaction amount per state and
     year; each table is summed on its own, districts are not matched."""
     tx = map_transaction.groupBy("state", "year").agg(F.sum("amount").alias("tx_amount"))
     ins = map_insurance.groupBy("state", "year").agg(F.sum("amount").alias("ins_amount"))
-    j = _two_sided(tx, ins, ["state", "year"])
+    j = full_outer_on(tx, ins, ["state", "year"])
     return j.select("state", "year", "tx_amount", "ins_amount",
                     pct("ins_amount", "tx_amount").alias("penetration_pct"))
 
@@ -253,7 +238,7 @@ def district_penetration_df(map_transaction: DataFrame, map_insurance: DataFrame
     quarters; rows with a NULL district form one group per state."""
     tx = map_transaction.groupBy("state", "district").agg(F.sum("amount").alias("tx_amount"))
     ins = map_insurance.groupBy("state", "district").agg(F.sum("amount").alias("ins_amount"))
-    j = _two_sided(tx, ins, ["state", "district"], null_safe=["district"])
+    j = full_outer_on(tx, ins, ["state", "district"], null_safe=["district"])
     return j.select("state", "district", "tx_amount", "ins_amount",
                     pct("ins_amount", "tx_amount").alias("penetration_pct"))
 
@@ -491,7 +476,7 @@ def national_quarter_summary_df(
         F.sum("registered_users").cast("bigint").alias("users"),
         F.sum("app_opens").cast("bigint").alias("opens"),
     )
-    j = _two_sided(_two_sided(tx, ins, PERIOD), us, PERIOD)
+    j = full_outer_on(full_outer_on(tx, ins, PERIOD), us, PERIOD)
     return j.select(
         *PERIOD, "tx_amount", "tx_count", "ins_amount", "users", "opens",
         pct("ins_amount", "tx_amount").alias("ins_share_pct"),

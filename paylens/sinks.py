@@ -32,8 +32,33 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def count_parquet(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table this library wrote, with the schema it was written
+    with; an empty result may have left no data file to infer it from."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_table(
+    spark: SparkSession, df: DataFrame, path: str, writer=None
+) -> DataFrame:
+    """Write ``df`` over the table at ``path``, also when ``df`` reads it.
+
+    The rows are written completely to a staging folder next to the table
+    first, then copied over the table with Spark's overwrite, and the staging
+    folder (made by this call) is removed.  ``writer(df, path)`` customises
+    the final write (partitioning, ordering); it defaults to plain Parquet.
+    Returns the table as now stored.
+    """
+    import uuid
+
+    from paylens.session import hadoop_fs
+
+    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    write_parquet(df, staged)
+    (writer or write_parquet)(read_written(spark, staged, df.schema), path)
+    fs, jstaged = hadoop_fs(spark, staged)
+    fs.delete(jstaged, True)
+    return read_written(spark, path, df.schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ order, so the jobs never depend on inference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table, with its declared column order and types."""
-    df = spark.read.parquet(table_path(folder, name))
+    """One stored table, with its declared column order and types.  A table
+    folder holding no data file (an empty table) reads as no rows."""
     schema = TABLE_SCHEMAS.get(name)
+    try:
+        df = spark.read.parquet(table_path(folder, name))
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     if schema is None:
         return df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -63,9 +63,9 @@ def stream_map_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_totals(m: FeedTableMaintainer, version: int) -> None:
     """Derived output: national amount, count and current valid files per
     (year, quarter) present in the maintained agg_transaction table."""
-    rows = m.spark.read.parquet(f"{m.state_dir}/v={version}/tables/agg_transaction")
+    rows = m.table("agg_transaction", version)
     files = (
-        m.spark.read.parquet(f"{m.state_dir}/v={version}/paths")
+        m.paths(version)
         .where(F.col("valid") & (F.col("dataset") == "aggregated/transaction"))
         .groupBy("year", "quarter")
         .agg(F.count(F.lit(1)).cast("bigint").alias("files"))
@@ -84,6 +84,9 @@ def quarterly_totals(m: FeedTableMaintainer, version: int) -> None:
     out.write.mode("overwrite").parquet(f"{m.state_dir}/v={version}/totals")
 
 
+TOTALS_SCHEMA = "year int, quarter string, amount double, count bigint, files bigint"
+
+
 def stream_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National transaction totals per quarter, kept up to date as aggregated
     transaction files arrive on the log stream."""
@@ -91,7 +94,7 @@ def stream_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, run_folder(spark, "stream-totals"), ["agg_transaction"], derive=quarterly_totals
     )
     run_feed_stream(spark, data_dir, m)
-    return spark.read.parquet(m.output_path("totals"))
+    return spark.read.schema(TOTALS_SCHEMA).parquet(m.output_path("totals"))
 
 
 def resume_feed_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

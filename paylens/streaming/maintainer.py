@@ -82,20 +82,27 @@ class FeedTableMaintainer:
         v = self.latest() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], PATHS_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_dir(v)}/paths")
+        return self.spark.read.schema(PATHS_SCHEMA).parquet(f"{self._version_dir(v)}/paths")
+
+    @staticmethod
+    def _rows_schema(table: str) -> T.StructType:
+        return T.StructType([T.StructField("path", T.StringType())] + TABLE_SCHEMAS[table].fields)
 
     def _rows(self, table: str, version: int | None) -> DataFrame:
         if version is None:
-            schema = T.StructType([T.StructField("path", T.StringType())] + TABLE_SCHEMAS[table].fields)
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self._version_dir(version)}/rows/{table}")
+            return self.spark.createDataFrame([], self._rows_schema(table))
+        return self.spark.read.schema(self._rows_schema(table)).parquet(
+            f"{self._version_dir(version)}/rows/{table}"
+        )
 
     def table(self, table: str, version: int | None = None) -> DataFrame:
         """The published table of the last committed (or given) version."""
         v = self.latest() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return self.spark.read.parquet(f"{self._version_dir(v)}/tables/{table}")
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(
+            f"{self._version_dir(v)}/tables/{table}"
+        )
 
     def output_path(self, name: str, version: int | None = None) -> str:
         v = self.latest() if version is None else version
@@ -147,7 +154,7 @@ class FeedTableMaintainer:
         )
         changed_dir = f"{out}/changed"
         newer.write.mode("overwrite").parquet(changed_dir)
-        changed = self.spark.read.parquet(changed_dir)
+        changed = self.spark.read.schema(newer.schema).parquet(changed_dir)
 
         paths = (
             self.paths(prev)
@@ -167,7 +174,9 @@ class FeedTableMaintainer:
                 .unionByName(fresh)
             )
             rows.write.mode("overwrite").parquet(f"{out}/rows/{t}")
-            self.spark.read.parquet(f"{out}/rows/{t}").drop("path").dropDuplicates().write.mode(
+            self.spark.read.schema(self._rows_schema(t)).parquet(f"{out}/rows/{t}").drop(
+                "path"
+            ).dropDuplicates().write.mode(
                 "overwrite"
             ).parquet(f"{out}/tables/{t}")
         if self.derive is not None:

@@ -126,3 +126,30 @@ def test_full_load_report_and_tables(spark, folder, tmp_path):
         assert (r.rows_extracted, r.rows_written) == (len(extracted), len(distinct))
         got = [tuple(x) for x in read_table(spark, out, table).collect()]
         assert sorted(got, key=_key) == sorted(distinct, key=_key)
+
+
+def test_upsert_matches_brute_force(spark, folder, tmp_path):
+    from paylens.plans.upsert import upsert_tables
+    from paylens.sources.tables import read_table
+
+    rows = _feed_rows(folder)
+    cur = brute.current(rows)
+    tables = ["map_transaction", "agg_user"]
+    out = str(tmp_path / "merged")
+    rep = {r.table_name: r for r in upsert_tables(spark, read_feed(spark, folder), folder, out, tables).collect()}
+    for table in tables:
+        ds = brute.TABLE_DATASET[table]
+        slices = {brute.parse_path(p)[1:] for p, (_, _, body, _) in cur.items()
+                  if brute.parse_path(p)[0] == ds and brute.reason(body) is None}
+        stored = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r)
+                  for r in pd.read_parquet(os.path.join(folder, f"{table}.parquet")).astype(object)
+                  .where(lambda d: d.notna(), None).itertuples(index=False)]
+        stored_slices = {r[:3] for r in stored}
+        kept = [r for r in stored if r[:3] not in slices]
+        _, fresh = brute.load_table(rows, table)
+        expected = kept + list(fresh)
+        got = [tuple(r) for r in read_table(spark, out, table).collect()]
+        assert sorted(got, key=_key) == sorted(expected, key=_key)
+        assert rep[table].slices_replaced == len(slices & stored_slices)
+        assert rep[table].slices_added == len(slices - stored_slices)
+        assert rep[table].rows_after == len(expected)

@@ -125,3 +125,15 @@ def test_layout_partitions_by_year_and_orders_by_state(spark, tmp_path):
         assert states == sorted(states)
     plan = back.where((F.col("year") == 2021) & (F.col("state") == "a"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "PushedFilters: [IsNotNull(state), EqualTo(state,a)]" in plan
+
+
+def test_dedup_and_layout_in_place(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    rows = [("b", 2020, "1", "p", 1, 1.0), ("b", 2020, "1", "p", 1, 1.0), ("a", 2021, "2", "q", 2, 2.0)]
+    _write_tables(spark, folder, {"agg_transaction": rows})
+    rep = {r.table_name: (r.rows_before, r.rows_after) for r in dedup_tables(spark, folder, folder).collect()}
+    assert rep["agg_transaction"] == (3, 2)
+    assert read_table(spark, folder, "agg_transaction").count() == 2
+    got = {(r.table_name, r.year): r.rows for r in layout_tables(spark, folder, folder).collect()}
+    assert got == {("agg_transaction", 2020): 1, ("agg_transaction", 2021): 1}
+    assert sorted(d for d in os.listdir(table_path(folder, "agg_transaction")) if d.startswith("year="))         == ["year=2020", "year=2021"]
