@@ -18,6 +18,7 @@ table job prunes to its dataset.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from paylens.session import hadoop_fs, run_concurrently, run_folder
 from paylens.sinks import read_written, write_csv, write_parquet
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
+log = logging.getLogger(__name__)
+
 
 def stage_current_files(
     spark: SparkSession, feed: DataFrame, folder: str, tables: list[str] | None = None
@@ -134,6 +137,12 @@ def _load_one(
         F.coalesce(F.sum("__n"), F.lit(0)), F.count(F.lit(1))
     ).first()
     final = f"{out_dir}/{table}.parquet"
+    if extracted > written:
+        log.info("%s: dropped %d duplicate rows", table, extracted - written)
+    if written == 0:
+        log.warning("%s: no rows extracted; the stored table is left as it is", table)
+    else:
+        log.info("%s: %d rows written", table, written)
     if written > 0:
         write_parquet(counted.drop("__n"), final)
         if export_csv:
