@@ -1,4 +1,4 @@
-"""Plain-Python statements of the load rules, used as brute-force references
+"""Plain-Python statements of the load rules, used as brute-force checks
 on small inputs.  They read every delivery with the standard json module."""
 
 from __future__ import annotations

@@ -22,8 +22,8 @@ def _put(root, rel, text, mode="w"):
 
 @pytest.fixture()
 def tree(tmp_path):
-    root = str(tmp_path / "pulse")
-    base = "aggregated/transaction/country/india/state"
+    root = str(tmp_path / "published")
+    base = "aggregated/transaction/country/mainland/state"
     _put(root, f"{base}/a b/2020/1.json", AGG % (1, "10.0"))
     _put(root, f"{base}/a+b/2020/2.json", AGG % (2, "20.0"))
     _put(root, f"{base}/dukoni-&-tal/2021/notes.json", AGG % (3, "NaN"))
@@ -31,14 +31,14 @@ def tree(tmp_path):
     _put(root, f"{base}/x/2020/4.json.bak", AGG % (9, "9.0"))
     _put(root, f"{base}/x/2020/deeper/1.json", AGG % (9, "9.0"))
     _put(root, f"{base}/x/1.json", AGG % (9, "9.0"))
-    _put(root, "map/user/hover/country/india/state/x/2020/1.json",
+    _put(root, "map/user/hover/country/mainland/state/x/2020/1.json",
          '{"data":{"hoverData":{"d1":{"registeredUsers":5,"appOpens":7}}}}')
     return root
 
 
 def test_tree_reads_as_log(spark, tree):
     paths = sorted(r.path for r in read_json_tree(spark, tree).collect())
-    assert "aggregated/transaction/country/india/state/a b/2020/1.json" in paths
+    assert "aggregated/transaction/country/mainland/state/a b/2020/1.json" in paths
     assert not any(p.endswith(".bak") for p in paths)
 
 
@@ -98,7 +98,7 @@ def test_registered_dataset_loads_from_tree(spark, tree, tmp_path):
                                                T.StructField("users", T.LongType())]),
             "models",
         )
-        _put(tree, "aggregated/model/country/india/state/x/2020/1.json",
+        _put(tree, "aggregated/model/country/mainland/state/x/2020/1.json",
              '{"data":{"models":[{"model":"m1","users":4},null,{"model":"m2","users":"5"}]}}')
         out = str(tmp_path / "tables")
         rep = {r.table_name: r for r in load_tree(spark, tree, out).collect()}
