@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paylens.functions.numeric import pct, ratio
 from paylens.operators.growth import change_pct, previous
 from paylens.operators.joins import full_outer_on
-from paylens.operators.ranking import rank_within
+from paylens.operators.ranking import rank_desc, rank_within
 from paylens.plans.analyses import growth_tiers_frame
 from paylens.sources.tables import read_table
 
@@ -294,23 +294,21 @@ FROM w GROUP BY year
 def top_district_share_by_state_year_df(map_transaction: DataFrame) -> DataFrame:
     """Per state and year, the district with the largest amount (ties to the
     smallest name) and its percent of the state's amount that year (rows with
-    a NULL district count in the total but are never chosen)."""
-    per = map_transaction.groupBy("state", "year", "district").agg(F.sum("amount").alias("amount"))
-    w = Window.partitionBy("state", "year")
-    ranked = per.select(
-        "*",
-        F.sum("amount").over(w).alias("__total"),
-        F.row_number().over(
-            w.orderBy(
-                (F.col("district").isNull() | F.col("amount").isNull()).asc(),
-                F.col("amount").desc(),
-                F.col("district").asc(),
-            )
-        ).alias("__pos"),
-    )
-    return ranked.where(
-        (F.col("__pos") == 1) & F.col("district").isNotNull() & F.col("amount").isNotNull()
-    ).select(
+    a NULL district count in the total but are never chosen).
+
+    The state totals are an aggregation and the top district a ``row_number
+    = 1`` filter, which Spark limits map-side; no task holds all districts of
+    a large state."""
+    keys = ["state", "year"]
+    per = map_transaction.groupBy(*keys, "district").agg(F.sum("amount").alias("amount"))
+    totals = per.groupBy(*keys).agg(F.sum("amount").alias("__total"))
+    w = Window.partitionBy(*keys).orderBy(F.col("amount").desc(), F.col("district").asc())
+    top = (
+        per.where(F.col("district").isNotNull() & F.col("amount").isNotNull())
+        .withColumn("__pos", F.row_number().over(w))
+        .where(F.col("__pos") == 1)
+    )
+    return top.join(totals, keys).select(
         "state", "year", F.col("district").alias("top_district"),
         F.col("amount").alias("top_amount"), pct("amount", "__total").alias("share_pct"),
     )
@@ -334,9 +332,12 @@ FROM r JOIN t ON r.state = t.state AND r.year = t.year WHERE pos = 1
 
 def state_rank_change_df(agg_transaction: DataFrame) -> DataFrame:
     """Each state's yearly rank by amount and the places it moved since the
-    calendar year before (positive = moved up; NULL without a row then)."""
+    calendar year before (positive = moved up; NULL without a row then).
+
+    Ranks of all states of a year come from ``rank_desc`` (range-partitioned,
+    no single task per year); the move is a lag over each state's years."""
     per = agg_transaction.groupBy("year", "state").agg(F.sum("amount").alias("amount"))
-    ranked = per.withColumn("state_rank", rank_within(["year"], "amount"))
+    ranked = rank_desc(per, ["year"], "amount", "state_rank")
     prev_year = previous("year", ["state"], ["year"])
     prev_rank = previous("state_rank", ["state"], ["year"])
     return ranked.select(
@@ -618,21 +619,23 @@ FROM b
 def district_concentration_by_state_df(map_transaction: DataFrame, k: int = 3) -> DataFrame:
     """Per state, the percent of its all-time district-table amount held by
     its k largest districts (ties to the smaller name); rows with a NULL
-    district count in the total but are never among the k."""
+    district count in the total but are never among the k.  The k largest
+    come from a ``row_number <= k`` filter (limited map-side) and the totals
+    from an aggregation, so no task holds all districts of a large state."""
     per = map_transaction.groupBy("state", "district").agg(F.sum("amount").alias("amount"))
-    w = Window.partitionBy("state").orderBy(
-        (F.col("district").isNull() | F.col("amount").isNull()).asc(),
-        F.col("amount").desc(),
-        F.col("district").asc(),
-    )
-    ranked = per.withColumn("__pos", F.row_number().over(w))
-    eligible = F.col("district").isNotNull() & F.col("amount").isNotNull()
-    agg = ranked.groupBy("state").agg(
-        F.count(F.when(F.col("district").isNotNull(), 1)).cast("bigint").alias("districts"),
-        F.sum(F.when(eligible & (F.col("__pos") <= k), F.col("amount"))).alias("__top"),
+    totals = per.groupBy("state").agg(
+        F.count("district").cast("bigint").alias("districts"),
         F.sum("amount").alias("total_amount"),
     )
-    return agg.select(
+    w = Window.partitionBy("state").orderBy(F.col("amount").desc(), F.col("district").asc())
+    top = (
+        per.where(F.col("district").isNotNull() & F.col("amount").isNotNull())
+        .withColumn("__pos", F.row_number().over(w))
+        .where(F.col("__pos") <= k)
+        .groupBy("state")
+        .agg(F.sum("amount").alias("__top"))
+    )
+    return totals.join(top, "state", "left").select(
         "state", "districts", "total_amount", pct("__top", "total_amount").alias("top_share_pct")
     )
 
