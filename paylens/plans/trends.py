@@ -164,13 +164,16 @@ FROM agg_transaction GROUP BY year, transaction_type
 
 def transaction_mix_by_state_year_df(agg_transaction: DataFrame) -> DataFrame:
     """Share of each payment category in a state's yearly amount.  The state
-    total is a window sum over the per-category aggregates."""
+    totals are aggregated separately and joined back, one row per state-year."""
     per = agg_transaction.groupBy("state", "year", "transaction_type").agg(
         F.sum("amount").alias("amount")
     )
-    total = F.sum("amount").over(Window.partitionBy("state", "year"))
-    return per.select("state", "year", "transaction_type", "amount",
-                      pct(F.col("amount"), total).alias("share_pct"))
+    totals = per.groupBy(F.col("state").alias("__s"), F.col("year").alias("__y")).agg(
+        F.sum("amount").alias("__total")
+    )
+    j = per.join(totals, (F.col("state") == F.col("__s")) & F.col("year").eqNullSafe(F.col("__y")))
+    return j.select("state", "year", "transaction_type", "amount",
+                    pct("amount", "__total").alias("share_pct"))
 
 
 def transaction_mix_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +194,11 @@ def brand_share_by_state_df(agg_user: DataFrame) -> DataFrame:
     """Each brand's share of a state's users over all periods (the state
     total includes rows with a NULL brand)."""
     per = agg_user.groupBy("state", "brand").agg(F.sum("count").alias("users"))
-    total = F.sum("users").over(Window.partitionBy("state"))
-    return per.select("state", "brand", F.col("users").cast("bigint").alias("users"),
-                      pct(F.col("users"), total).alias("share_pct"))
+    totals = per.groupBy(F.col("state").alias("__s")).agg(F.sum("users").alias("__total"))
+    return per.join(totals, F.col("state") == F.col("__s")).select(
+        "state", "brand", F.col("users").cast("bigint").alias("users"),
+        pct("users", "__total").alias("share_pct"),
+    )
 
 
 def brand_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
