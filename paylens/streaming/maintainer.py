@@ -1,14 +1,17 @@
 """Keeps flat tables equal to a full load of every delivery seen so far.
 
-State is a sequence of versions in a shared folder.  Version ``v`` holds
+State lives in a shared folder as a sequence of versions.  Rows are stored
+per period (``year, quarter``), in folders keyed by a hash of the period, and
+each version writes only the periods its batch touched.  Version ``v`` holds
 
 * ``paths``  - the current delivery of every document path seen (file id,
-  arrival time, validity, keys), without bodies;
-* ``rows/<table>`` - the flattened rows of each path's current valid
-  document, tagged with the path;
-* ``tables/<table>`` - the published table: those rows without the path,
-  kept once when equal in all columns;
-* ``totals`` - optional derived outputs written by a hook.
+  arrival time, validity, keys), without bodies; one row per path;
+* ``rows/<table>/__p=<period>`` - flattened rows of each path's current valid
+  document, tagged with the path, for the periods changed in ``v``;
+* ``tables/<table>/__p=<period>`` - the published rows of those periods:
+  the rows without the path, kept once when equal in all columns;
+* ``manifest/<table>`` - for every period, the version holding its rows.
+  It has one row per period, so it stays small however large the tables get.
 
 ``apply(deliveries, v)`` builds version ``v`` from the last committed version
 and a batch of deliveries, then writes the marker ``_commits/v``.  A version
@@ -17,10 +20,8 @@ table visible; replaying the same batch with the same ``v`` (as Structured
 Streaming does after a failure) is a no-op once committed.  A delivery
 replaces the path's rows only if it is later than the current one (arrival
 time, then file id), so batches may arrive in any order and repeated log
-lines change nothing; a damaged delivery removes the path's rows.
-
-Each version rewrites the state, so a batch costs a pass over the state
-tables; the batch itself is resolved and parsed once.
+lines change nothing; a damaged delivery removes the path's rows.  The work
+of a batch grows with the periods it touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -35,13 +36,19 @@ from paylens.functions.feedpath import path_parts
 from paylens.functions.jsonstrict import with_reject_reason
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLE_SCHEMAS
-from paylens.session import hadoop_fs
+from paylens.session import hadoop_fs, run_concurrently
 from paylens.sources.feed import document_deliveries, resolve_current
 
 PATHS_SCHEMA = (
     "path string, dataset string, state string, year int, quarter string, "
     "file_id bigint, received_at timestamp, valid boolean"
 )
+MANIFEST_SCHEMA = "period bigint, version bigint"
+
+
+def period_key(year: str = "year", quarter: str = "quarter"):
+    """Folder key of a period (a NULL year is a period of its own)."""
+    return F.xxhash64(F.coalesce(F.col(year).cast("string"), F.lit("\u0000")), F.col(quarter))
 
 
 class FeedTableMaintainer:
@@ -84,25 +91,40 @@ class FeedTableMaintainer:
             return self.spark.createDataFrame([], PATHS_SCHEMA)
         return self.spark.read.schema(PATHS_SCHEMA).parquet(f"{self._version_dir(v)}/paths")
 
+    def manifest(self, table: str, version: int | None) -> dict[int, int]:
+        """Period key -> version holding the period's rows (one entry per
+        period, a bounded list)."""
+        if version is None:
+            return {}
+        m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(
+            f"{self._version_dir(version)}/manifest/{table}"
+        )
+        return {r.period: r.version for r in m.collect()}
+
     @staticmethod
     def _rows_schema(table: str) -> T.StructType:
         return T.StructType([T.StructField("path", T.StringType())] + TABLE_SCHEMAS[table].fields)
 
-    def _rows(self, table: str, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self._rows_schema(table))
-        return self.spark.read.schema(self._rows_schema(table)).parquet(
-            f"{self._version_dir(version)}/rows/{table}"
-        )
+    def _read(
+        self, kind: str, table: str, version: int | None, schema, periods: set[int] | None = None
+    ) -> DataFrame:
+        entries = self.manifest(table, version)
+        dirs = []
+        for period, ver in sorted(entries.items()):
+            if periods is not None and period not in periods:
+                continue
+            d = f"{self._version_dir(ver)}/{kind}/{table}/__p={period}"
+            fs, jd = hadoop_fs(self.spark, d)
+            if fs.exists(jd):
+                dirs.append(d)
+        if not dirs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*dirs)
 
     def table(self, table: str, version: int | None = None) -> DataFrame:
         """The published table of the last committed (or given) version."""
         v = self.latest() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(
-            f"{self._version_dir(v)}/tables/{table}"
-        )
+        return self._read("tables", table, v, TABLE_SCHEMAS[table])
 
     def output_path(self, name: str, version: int | None = None) -> str:
         v = self.latest() if version is None else version
@@ -110,17 +132,9 @@ class FeedTableMaintainer:
 
     # -- applying a batch -------------------------------------------------
 
-    def apply(self, deliveries: DataFrame, version: int) -> bool:
-        """Apply a batch of ``feed_files`` rows as version ``version``.
-
-        Returns False when that version was already committed.
-        """
-        committed = self.committed_versions()
-        if version in committed:
-            return False
-        prev = max((v for v in committed if v < version), default=None)
-        out = self._version_dir(version)
-
+    def _changed(self, deliveries: DataFrame, prev: int | None, out: str) -> DataFrame:
+        """Deliveries of the batch that are later than the path's current
+        one, with validity; written to ``out`` and read back."""
         batch = resolve_current(document_deliveries(deliveries, self.tables).drop("dataset"))
         parts = path_parts("path")
         batch = with_reject_reason(
@@ -152,10 +166,50 @@ class FeedTableMaintainer:
             )
             .select("b.*")
         )
-        changed_dir = f"{out}/changed"
-        newer.write.mode("overwrite").parquet(changed_dir)
-        changed = self.spark.read.schema(newer.schema).parquet(changed_dir)
+        newer.write.mode("overwrite").parquet(out)
+        return self.spark.read.schema(newer.schema).parquet(out)
+
+    def _apply_table(
+        self, t: str, changed: DataFrame, touched: set[int], prev: int | None, version: int
+    ) -> None:
+        """Rewrite the touched periods of table ``t`` for version ``version``."""
+        out = self._version_dir(version)
+        docs = changed.where(
+            (F.col("dataset") == DATASET_OF_TABLE[t]) & F.col("valid")
+        ).select("path", "state", "year", "quarter", F.col("body").cast("string").alias("text"))
+        fresh = flatten_documents(docs, t, extra=["path"]).dropDuplicates()
+        rows = (
+            self._read("rows", t, prev, self._rows_schema(t), touched)
+            .join(changed.select("path"), "path", "left_anti")
+            .unionByName(fresh)
+        )
+        rows.withColumn("__p", period_key()).write.mode("overwrite").partitionBy("__p").parquet(
+            f"{out}/rows/{t}"
+        )
+        written = self.spark.read.schema(
+            T.StructType(self._rows_schema(t).fields + [T.StructField("__p", T.LongType())])
+        ).parquet(f"{out}/rows/{t}")
+        written.drop("path").dropDuplicates().write.mode("overwrite").partitionBy("__p").parquet(
+            f"{out}/tables/{t}"
+        )
+        entries = self.manifest(t, prev)
+        entries.update({p: version for p in touched})
+        self.spark.createDataFrame(sorted(entries.items()), MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/manifest/{t}")
+
+    def apply(self, deliveries: DataFrame, version: int) -> bool:
+        """Apply a batch of ``feed_files`` rows as version ``version``.
 
+        Returns False when that version was already committed.
+        """
+        committed = self.committed_versions()
+        if version in committed:
+            return False
+        prev = max((v for v in committed if v < version), default=None)
+        out = self._version_dir(version)
+
+        changed = self._changed(deliveries, prev, f"{out}/changed")
         paths = (
             self.paths(prev)
             .join(changed.select("path"), "path", "left_anti")
@@ -163,22 +217,10 @@ class FeedTableMaintainer:
         )
         paths.write.mode("overwrite").parquet(f"{out}/paths")
 
-        for t in self.tables:
-            docs = changed.where(
-                (F.col("dataset") == DATASET_OF_TABLE[t]) & F.col("valid")
-            ).select("path", "state", "year", "quarter", F.col("body").cast("string").alias("text"))
-            fresh = flatten_documents(docs, t, extra=["path"]).dropDuplicates()
-            rows = (
-                self._rows(t, prev)
-                .join(changed.select("path"), "path", "left_anti")
-                .unionByName(fresh)
-            )
-            rows.write.mode("overwrite").parquet(f"{out}/rows/{t}")
-            self.spark.read.schema(self._rows_schema(t)).parquet(f"{out}/rows/{t}").drop(
-                "path"
-            ).dropDuplicates().write.mode(
-                "overwrite"
-            ).parquet(f"{out}/tables/{t}")
+        touched = {
+            r[0] for r in changed.select(period_key().alias("p")).distinct().collect()
+        }
+        run_concurrently(lambda t: self._apply_table(t, changed, touched, prev, version), self.tables)
         if self.derive is not None:
             self.derive(self, version)
         self._commit(version)

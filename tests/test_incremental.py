@@ -104,3 +104,21 @@ def test_resume_job_counts_all_tables(spark, folder, tmp_path):
     full = current_files(read_feed(spark, folder))
     for t in TABLES:
         assert first[t] == flatten_table(full, t).count(), t
+
+
+def test_batch_rewrites_only_its_periods(spark, folder, tmp_path):
+    feed = read_feed(spark, folder)
+    m = FeedTableMaintainer(spark, str(tmp_path / "state"), ["map_transaction"])
+    m.apply(feed, 0)
+    one = (
+        feed.where(F.col("path").startswith("map/transaction/hover/"))
+        .where(F.col("path").endswith("/2021/2.json"))
+        .limit(1)
+        .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 3650 DAYS"))
+        .withColumn("file_id", F.col("file_id") + 1)
+    )
+    assert m.apply(one, 1)
+    written = os.listdir(str(tmp_path / "state" / "v=1" / "tables" / "map_transaction"))
+    assert len([d for d in written if d.startswith("__p=")]) <= 1
+    expected = flatten_table(current_files(feed.unionByName(one)), "map_transaction")
+    assert _bag(m.table("map_transaction")) == _bag(expected)
