@@ -158,7 +158,7 @@ def load_tables(
     out_dir: str,
     export_csv: bool = True,
     tables: list[str] | None = None,
-    parallel_tables: int = 3,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Full refresh of the flat tables from a delivery log.
 

@@ -24,7 +24,7 @@ through an aggregation:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.feedpath import path_parts
@@ -43,8 +43,9 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_deliveries(feed: DataFrame, tables: list[str] | None = None) -> DataFrame:
-    """Deliveries whose path is a document of the nine datasets (or of the
-    given tables), with ``dataset, state, year, quarter`` from the path."""
+    """Deliveries whose path is a document of the registered datasets (or of
+    the given tables), with the ``dataset`` folder taken from the path.  The
+    prefix test on ``path`` is pushed into the Parquet scan."""
     if tables is not None:
         prefixes = [DATASET_OF_TABLE[t] + "/" for t in tables]
         cond = None
@@ -56,7 +57,7 @@ def document_deliveries(feed: DataFrame, tables: list[str] | None = None) -> Dat
     return feed.withColumn("dataset", parts["dataset"]).where(F.col("dataset").isNotNull())
 
 
-def delivery_order(received_at: str = "received_at", file_id: str = "file_id"):
+def delivery_order(received_at: str = "received_at", file_id: str = "file_id") -> Column:
     """One DECIMAL(38,0) that orders deliveries by arrival, then file id."""
     micros = F.unix_micros(F.col(received_at)).cast("decimal(38,0)")
     fid = F.col(file_id).cast("decimal(38,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
