@@ -13,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.schemas import FEED_SCHEMA, TABLES
-from paylens.session import run_folder
+from paylens.session import hadoop_fs, run_folder
 from paylens.streaming.maintainer import FeedTableMaintainer
 
 
 def feed_stream(spark: SparkSession, log_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The delivery log of a folder as a stream: every ``feed_files*.parquet``
-    file, oldest first."""
-    reader = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", "feed_files*.parquet")
-        .option("latestFirst", "false")
-    )
+    """The delivery log of a folder as a stream, oldest files first.
+
+    The log is ``<log_dir>/feed_files.parquet`` - a folder of part files that
+    grows as deliveries are appended, or a single file - or, when that is
+    absent, every ``feed_files*.parquet`` file directly in ``log_dir``.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(log_dir)
+    log = f"{log_dir.rstrip('/')}/feed_files.parquet"
+    fs, jlog = hadoop_fs(spark, log)
+    if fs.exists(jlog) and fs.getFileStatus(jlog).isDirectory():
+        return reader.parquet(log)
+    return reader.option("pathGlobFilter", "feed_files*.parquet").parquet(log_dir)
 
 
 def run_feed_stream(

@@ -122,3 +122,12 @@ def test_batch_rewrites_only_its_periods(spark, folder, tmp_path):
     assert len([d for d in written if d.startswith("__p=")]) <= 1
     expected = flatten_table(current_files(feed.unionByName(one)), "map_transaction")
     assert _bag(m.table("map_transaction")) == _bag(expected)
+
+
+def test_stream_reads_log_folder_of_parts(spark, folder, tmp_path):
+    from paylens.streaming import stream_map_transaction
+
+    log_dir = tmp_path / "tables"
+    read_feed(spark, folder).repartition(3).write.parquet(str(log_dir / "feed_files.parquet"))
+    got = stream_map_transaction(spark, str(log_dir))
+    assert _bag(got) == _bag(flatten_table(current_files(read_feed(spark, folder)), "map_transaction"))
