@@ -1,5 +1,6 @@
 """Hand-worked cases: ties, calendar gaps, zero and NULL divisors, tier
-boundaries, NULL groups and join fan-out, on small tables built here."""
+boundaries, NULL groups and join fan-out, on small tables built here.  All
+states, districts and figures are made up for the tests."""
 
 import pytest
 

@@ -4,8 +4,6 @@ All bodies here are made up for the test, including the damaged ones."""
 
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from paylens.functions.jsonstrict import json_reject_reason
 from paylens.operators.flatten import flatten_documents

@@ -1,4 +1,5 @@
-"""Operators and column helpers on small frames built here."""
+"""Operators and column helpers on small frames built here; the rows are
+made up for the tests."""
 
 import random
 
