@@ -57,9 +57,13 @@ def test_joined_penetration_joins_aggregates(spark, folder):
     assert below.count("HashAggregate") >= 4
 
 
-def test_rank_filters_use_window_group_limit(spark, folder):
-    assert "WindowGroupLimit" in _plan(analyses.top_states_per_year(spark, folder))
-    assert "WindowGroupLimit" in _plan(trends.top_districts_per_state_year(spark, folder))
+@pytest.mark.parametrize("fn", [
+    analyses.top_states_per_year, trends.top_districts_per_state_year,
+    trends.top_district_share_by_state_year, trends.district_concentration_by_state,
+])
+def test_rank_filters_use_window_group_limit(spark, folder, fn):
+    # A partial limit before the shuffle and a final one after it.
+    assert _plan(fn(spark, folder)).count("WindowGroupLimit") == 2
 
 
 def test_current_files_aggregate_keys_only(spark, folder):
