@@ -4,6 +4,9 @@
     python -m paylens load-log DIR OUT       # delivery log DIR/feed_files.parquet -> tables
     python -m paylens report NAME DIR [-n N] # print a report over the tables in DIR
     python -m paylens reports                # list report names
+    python -m paylens insights DIR           # print the insight analyses and headline figures
+    python -m paylens sql-reports DIR        # print the ten SQL-style reports
+    python -m paylens sql DIR STATEMENT...   # run SQL over the tables of DIR, one statement per argument
 
 Run it with ``spark-submit`` (or plain ``python`` for a local session); the
 session's ``spark.checkpoint.dir`` should name a shared folder on a cluster.
@@ -34,6 +37,19 @@ def _reports() -> dict:
     return found
 
 
+SQL_REPORTS = [
+    "top_states_by_amount", "yearly_amount", "brand_share", "top_districts_by_amount",
+    "insurance_penetration_joined", "engagement_by_year", "top_states_per_year", "qoq_growth",
+    "states_above_average", "growth_tiers",
+]
+INSIGHTS = [
+    "brand_concentration", "top_brands", "user_growth_yoy", "latest_year_engagement",
+    "top_districts_raw_amount", "top_pincodes_by_amount", "top_districts_by_users",
+    "insurance_growth_yoy", "insurance_penetration_highest", "insurance_penetration_lowest",
+    "state_concentration", "transaction_growth_yoy", "insurance_opportunity", "district_lead_ratio",
+]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paylens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -48,6 +64,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("data_dir")
     p.add_argument("-n", type=int, default=50, help="rows to print")
     sub.add_parser("reports", help="list the report names")
+    for name, what in (("insights", "insight analyses"), ("sql-reports", "SQL-style reports")):
+        p = sub.add_parser(name, help=f"print the {what}")
+        p.add_argument("data_dir")
+        p.add_argument("-n", type=int, default=50, help="rows to print per report")
+    p = sub.add_parser("sql", help="run SQL statements over the stored tables")
+    p.add_argument("data_dir")
+    p.add_argument("statements", nargs="+")
+    p.add_argument("-n", type=int, default=50, help="rows to print per statement")
     args = parser.parse_args(argv)
 
     if args.cmd == "reports":
@@ -63,6 +87,17 @@ def main(argv: list[str] | None = None) -> int:
         from paylens.sources.feed import read_feed
 
         load_tables(spark, read_feed(spark, args.log_dir), args.out).show(truncate=False)
+    elif args.cmd in ("insights", "sql-reports"):
+        reports = _reports()
+        for name in INSIGHTS if args.cmd == "insights" else SQL_REPORTS:
+            print(f"=== {name}")
+            reports[name](spark, args.data_dir).show(args.n, truncate=False)
+    elif args.cmd == "sql":
+        from paylens.sources.tables import register_tables
+
+        register_tables(spark, args.data_dir)
+        for statement in args.statements:
+            spark.sql(statement).show(args.n, truncate=False)
     else:
         reports = _reports()
         if args.name not in reports:

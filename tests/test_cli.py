@@ -19,3 +19,16 @@ def test_report_and_load(spark, data_root, tmp_path, capsys):
     assert main(["load-log", folder, out]) == 0
     assert "rows_written" in capsys.readouterr().out
     assert os.path.isdir(os.path.join(out, "agg_transaction.parquet"))
+
+
+def test_insights_sql_reports_and_sql(spark, data_root, capsys):
+    folder = os.path.join(data_root, "sf0.001")
+    assert main(["insights", folder, "-n", "2"]) == 0
+    out = capsys.readouterr().out
+    assert "=== brand_concentration" in out and "=== district_lead_ratio" in out
+    assert main(["sql-reports", folder, "-n", "2"]) == 0
+    assert "=== growth_tiers" in capsys.readouterr().out
+    statement = ("SELECT state, ROUND(SUM(amount) / 1e12, 2) AS amount_in_trillion "
+                 "FROM agg_transaction GROUP BY state ORDER BY amount_in_trillion DESC LIMIT 5")
+    assert main(["sql", folder, statement]) == 0
+    assert "amount_in_trillion" in capsys.readouterr().out
