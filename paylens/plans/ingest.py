@@ -219,8 +219,11 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: rows extracted from the current valid documents, exact
-    duplicates dropped and rows written by a full load."""
-    current = current_files(read_feed(spark, data_dir))
+    duplicates dropped and rows written by a full load.
+
+    The current files are resolved once and staged in a run folder; each
+    table then reads only its dataset's partition of them."""
+    current = stage_current_files(spark, read_feed(spark, data_dir), run_folder(spark, "audit"))
     parts = []
     for table in TABLES:
         rows = flatten_documents(valid_documents(current, table), table)
