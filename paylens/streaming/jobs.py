@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.schemas import FEED_SCHEMA, TABLES
+from paylens.schemas import DATASET_OF_TABLE, FEED_SCHEMA, TABLE_SCHEMAS, TABLES
 from paylens.session import hadoop_fs, run_folder
-from paylens.streaming.maintainer import FeedTableMaintainer
+from paylens.streaming.maintainer import FeedTableMaintainer, period_key
 
 
 def feed_stream(spark: SparkSession, log_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -64,13 +64,21 @@ def stream_map_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.table("map_transaction")
 
 
-def quarterly_totals(m: FeedTableMaintainer, version: int) -> None:
+TOTALS_SCHEMA = "year int, quarter string, amount double, count bigint, files bigint"
+
+
+def quarterly_totals(
+    m: FeedTableMaintainer, version: int, touched: set[int], prev: int | None
+) -> None:
     """Derived output: national amount, count and current valid files per
-    (year, quarter) present in the maintained agg_transaction table."""
-    rows = m.table("agg_transaction", version)
+    (year, quarter) present in the maintained agg_transaction table.
+
+    Only the periods touched by the batch are aggregated again; the totals
+    of other periods are carried over from the previous version."""
+    rows = m._read("tables", "agg_transaction", version, TABLE_SCHEMAS["agg_transaction"], touched)
     files = (
-        m.paths(version)
-        .where(F.col("valid") & (F.col("dataset") == "aggregated/transaction"))
+        m.paths(version, touched)
+        .where(F.col("valid") & (F.col("dataset") == DATASET_OF_TABLE["agg_transaction"]))
         .groupBy("year", "quarter")
         .agg(F.count(F.lit(1)).cast("bigint").alias("files"))
     )
@@ -78,17 +86,23 @@ def quarterly_totals(m: FeedTableMaintainer, version: int) -> None:
         F.sum("amount").alias("amount"), F.sum("count").cast("bigint").alias("count")
     )
     cond = totals["year"].eqNullSafe(files["year"]) & (totals["quarter"] == files["quarter"])
-    out = totals.join(files, cond, "left").select(
+    fresh = totals.join(files, cond, "left").select(
         totals["year"],
         totals["quarter"],
         "amount",
         "count",
         F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
     )
-    out.write.mode("overwrite").parquet(f"{m.state_dir}/v={version}/totals")
+    if prev is None:
+        kept = m.spark.createDataFrame([], TOTALS_SCHEMA)
+    else:
+        kept = m.spark.read.schema(TOTALS_SCHEMA).parquet(m.output_path("totals", prev)).where(
+            ~period_key().isin(list(touched)) if touched else F.lit(True)
+        )
+    out = kept.unionByName(fresh)
+    out.coalesce(1).write.mode("overwrite").parquet(m.output_path("totals", version))
 
 
-TOTALS_SCHEMA = "year int, quarter string, amount double, count bigint, files bigint"
 
 
 def stream_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,16 @@ State lives in a shared folder as a sequence of versions.  Rows are stored
 per period (``year, quarter``), in folders keyed by a hash of the period, and
 each version writes only the periods its batch touched.  Version ``v`` holds
 
-* ``paths``  - the current delivery of every document path seen (file id,
-  arrival time, validity, keys), without bodies; one row per path;
+* ``paths/_paths/__p=<period>`` - the current delivery of every document
+  path seen (file id, arrival time, validity, keys), without bodies, for the
+  periods changed in ``v``;
 * ``rows/<table>/__p=<period>`` - flattened rows of each path's current valid
   document, tagged with the path, for the periods changed in ``v``;
 * ``tables/<table>/__p=<period>`` - the published rows of those periods:
   the rows without the path, kept once when equal in all columns;
-* ``manifest/<table>`` - for every period, the version holding its rows.
-  It has one row per period, so it stays small however large the tables get.
+* ``manifest/<table>``, ``manifest/_paths`` - for every period, the version
+  holding its rows.  One row per period, so they stay small however large
+  the tables get.
 
 ``apply(deliveries, v)`` builds version ``v`` from the last committed version
 and a batch of deliveries, then writes the marker ``_commits/v``.  A version
@@ -21,7 +23,8 @@ Streaming does after a failure) is a no-op once committed.  A delivery
 replaces the path's rows only if it is later than the current one (arrival
 time, then file id), so batches may arrive in any order and repeated log
 lines change nothing; a damaged delivery removes the path's rows.  The work
-of a batch grows with the periods it touches, not with the whole table.
+of a batch grows with the periods it touches, not with the whole state.
+``derive(maintainer, v, touched, previous)`` may add outputs per version.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ PATHS_SCHEMA = (
     "file_id bigint, received_at timestamp, valid boolean"
 )
 MANIFEST_SCHEMA = "period bigint, version bigint"
+# Name under which the path table is stored and listed in the manifest.
+PATHS_STORE = "_paths"
 
 
 def period_key(year: str = "year", quarter: str = "quarter"):
@@ -57,7 +62,7 @@ class FeedTableMaintainer:
         spark: SparkSession,
         state_dir: str,
         tables: list[str],
-        derive: Callable[["FeedTableMaintainer", int], None] | None = None,
+        derive: Callable[["FeedTableMaintainer", int, set[int], int | None], None] | None = None,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -85,15 +90,14 @@ class FeedTableMaintainer:
 
     # -- reading state ----------------------------------------------------
 
-    def paths(self, version: int | None = None) -> DataFrame:
+    def paths(self, version: int | None = None, periods: set[int] | None = None) -> DataFrame:
+        """Current delivery of every path seen (or of the given periods)."""
         v = self.latest() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], PATHS_SCHEMA)
-        return self.spark.read.schema(PATHS_SCHEMA).parquet(f"{self._version_dir(v)}/paths")
+        return self._read("paths", PATHS_STORE, v, PATHS_SCHEMA, periods)
 
     def manifest(self, table: str, version: int | None) -> dict[int, int]:
         """Period key -> version holding the period's rows (one entry per
-        period, a bounded list)."""
+        period, a bounded list).  ``table`` may also be the path store."""
         if version is None:
             return {}
         m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(
@@ -152,7 +156,9 @@ class FeedTableMaintainer:
             "path", "dataset", "state", "year", "quarter", "file_id", "received_at",
             F.col("reason").isNull().alias("valid"), "body",
         )
-        old = self.paths(prev).alias("o")
+        batch = batch.withColumn("__p", period_key())
+        batch_periods = {r[0] for r in batch.select("__p").distinct().collect()}
+        old = self.paths(prev, batch_periods).alias("o")
         newer = (
             batch.alias("b")
             .join(old, F.col("b.path") == F.col("o.path"), "left")
@@ -165,6 +171,7 @@ class FeedTableMaintainer:
                 )
             )
             .select("b.*")
+            .drop("__p")
         )
         newer.write.mode("overwrite").parquet(out)
         return self.spark.read.schema(newer.schema).parquet(out)
@@ -192,11 +199,14 @@ class FeedTableMaintainer:
         written.drop("path").dropDuplicates().write.mode("overwrite").partitionBy("__p").parquet(
             f"{out}/tables/{t}"
         )
-        entries = self.manifest(t, prev)
+        self._write_manifest(t, prev, version, touched)
+
+    def _write_manifest(self, store: str, prev: int | None, version: int, touched: set[int]) -> None:
+        entries = self.manifest(store, prev)
         entries.update({p: version for p in touched})
         self.spark.createDataFrame(sorted(entries.items()), MANIFEST_SCHEMA).coalesce(1).write.mode(
             "overwrite"
-        ).parquet(f"{out}/manifest/{t}")
+        ).parquet(f"{self._version_dir(version)}/manifest/{store}")
 
     def apply(self, deliveries: DataFrame, version: int) -> bool:
         """Apply a batch of ``feed_files`` rows as version ``version``.
@@ -210,18 +220,20 @@ class FeedTableMaintainer:
         out = self._version_dir(version)
 
         changed = self._changed(deliveries, prev, f"{out}/changed")
+        touched = {
+            r[0] for r in changed.select(period_key().alias("p")).distinct().collect()
+        }
         paths = (
-            self.paths(prev)
+            self.paths(prev, touched)
             .join(changed.select("path"), "path", "left_anti")
             .unionByName(changed.drop("body"))
         )
-        paths.write.mode("overwrite").parquet(f"{out}/paths")
-
-        touched = {
-            r[0] for r in changed.select(period_key().alias("p")).distinct().collect()
-        }
+        paths.withColumn("__p", period_key()).write.mode("overwrite").partitionBy("__p").parquet(
+            f"{out}/paths/{PATHS_STORE}"
+        )
+        self._write_manifest(PATHS_STORE, prev, version, touched)
         run_concurrently(lambda t: self._apply_table(t, changed, touched, prev, version), self.tables)
         if self.derive is not None:
-            self.derive(self, version)
+            self.derive(self, version, touched, prev)
         self._commit(version)
         return True

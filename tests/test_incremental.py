@@ -52,6 +52,13 @@ def test_stream_in_batches_equals_full_load(spark, folder, split_log, tmp_path):
     got = totals.select("year", "quarter", "amount", "count")
     assert _bag(got.select("year", "quarter")) == _bag(exp.select("year", "quarter"))
     g = {(r[0], r[1]): r for r in got.collect()}
+    files = {
+        (r.year, r.quarter): r.n
+        for r in full.where(F.col("valid") & (F.col("dataset") == "aggregated/transaction"))
+        .groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    for r in totals.collect():
+        assert r.files == files.get((r.year, r.quarter), 0)
     for r in exp.collect():
         a = g[(r[0], r[1])]
         assert a[3] == r[3]
