@@ -136,3 +136,17 @@ def test_dedup_and_layout_in_place(spark, tmp_path):
     got = {(r.table_name, r.year): r.rows for r in layout_tables(spark, folder, folder).collect()}
     assert got == {("agg_transaction", 2020): 1, ("agg_transaction", 2021): 1}
     assert sorted(d for d in os.listdir(table_path(folder, "agg_transaction")) if d.startswith("year="))         == ["year=2020", "year=2021"]
+
+
+def test_layout_spreads_a_hot_state_over_writers(spark, tmp_path):
+    # Made-up rows: one state holds most of a year's rows.
+    rows = [("hot", 2024, str(1 + i % 4), "p", i, float(i)) for i in range(3000)]
+    rows += [(f"s{i}", 2024, "1", "p", i, float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["agg_transaction"])
+    path = str(tmp_path / "laid")
+    write_layout(df, path, partitions=8)
+    files = [f for f in os.listdir(os.path.join(path, "year=2024")) if f.endswith(".parquet")]
+    hot_files = [f for f in files
+                 if spark.read.parquet(os.path.join(path, "year=2024", f)).where("state = 'hot'").count()]
+    assert len(hot_files) >= 4
+    assert spark.read.parquet(path).count() == 3300
