@@ -86,9 +86,9 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in the joined bytes, and the first word of each text."""
-    inside = ~IS_BLANK[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     opens, closes = inside.copy(), inside.copy()
@@ -98,9 +98,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each lower-cased word, and the first word of each text."""
-    starts, ends, first = words(data, offsets)
+    starts, ends, first = words(data, offsets, breaks)
     return SliceHasher(ASCII_LOWER[data]).slices(starts, ends), first
 
 
