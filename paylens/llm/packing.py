@@ -34,37 +34,65 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 PARTNERS = 64
 STEPS = 300
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+MARKS = b".,;:!?*#$%&"
 
 _known: dict[bytes, bytes] = {}
 _tokenizers: dict = {}
 
 
 def _tokenizer(path: str):
+    """The tokenizer, and whether each id ends a word."""
     if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _tokenizers[path] = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_file(path)
+        _tokenizers[path] = tokenizer, np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(tokenizer.get_vocab_size())])
         _known.clear()
     return _tokenizers[path]
 
 
+def _learn(words: list[bytes], path: str) -> None:
+    """Remember the ids of new words."""
+    tokenizer, ends_word = _tokenizer(path)
+    plain, other = [], []
+    for word in words:
+        (plain if word.decode(errors="replace").isalpha() else other).append(word)
+    for at in range(0, len(plain), 5000):
+        # Words of letters alone end at the first id that ends a word, so many are encoded as one text.
+        part = plain[at : at + 5000]
+        ids = np.array(tokenizer.encode(b" ".join(part).decode(errors="replace"), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        if len(ends) != len(part):
+            other += part
+            continue
+        raw, ends = ids.tobytes(), (4 * ends).tolist()
+        _known.update(zip(part, [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+    for word, found in zip(other, tokenizer.encode_batch_fast([w.decode(errors="replace") for w in other], add_special_tokens=False), strict=True):
+        _known[word] = np.array(found.ids, "<u4").tobytes()
+
+
 def token_bytes(texts: list[bytes], path: str) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
-    The tokenizer never joins across white space, so each distinct word is
-    encoded once and remembered; the joined ids equal those of the whole text.
+    The tokenizer lower-cases and never joins across white space, so each distinct
+    word is encoded once and remembered; the joined ids equal those of the whole
+    text. A word with closing marks is its letters or digits, then the marks.
     """
-    tokenizer = _tokenizer(path)
+    _tokenizer(path)
     if len(_known) > KNOWN_WORDS:
         _known.clear()
-    words = [t.split() for t in texts]
-    new = list(set().union(*words).difference(_known))
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast([w.decode(errors="replace") for w in part], add_special_tokens=False), strict=True):
-            _known[word] = np.array(found.ids, "<u4").tobytes()
+    words = [t.lower().split() for t in texts]
+    new = set().union(*words).difference(_known)
+    parts = {}
+    for word in new:
+        head = word.rstrip(MARKS)
+        if len(head) < len(word) and head[-1:].isalnum():
+            parts[word] = head, word[len(head) :]
+    _learn([w for w in new.difference(parts).union(*parts.values()) if w not in _known], path)
+    for word, (head, marks) in parts.items():
+        _known[word] = _known[head] + _known[marks]
     return [b"".join([_known[w] for w in ws]) for ws in words]
 
 
