@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.schemas import DATASET_OF_TABLE, FEED_SCHEMA, TABLE_SCHEMAS, TABLES
-from paylens.session import hadoop_fs, run_folder
+from paylens.session import hadoop_fs, path_exists, run_folder
 from paylens.streaming.maintainer import FeedTableMaintainer, period_key
 
 
@@ -22,9 +22,10 @@ def feed_stream(spark: SparkSession, log_dir: str, max_files_per_batch: int | No
 
     The log is ``<log_dir>/feed_files.parquet`` - a folder of part files that
     grows as deliveries are appended, or a single file - or, when that is
-    absent, every ``feed_files*.parquet`` file directly in ``log_dir``.
+    absent, every ``feed_files*.parquet`` file directly in ``log_dir``.  A part
+    is read however old it is.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     log = f"{log_dir.rstrip('/')}/feed_files.parquet"
@@ -34,6 +35,24 @@ def feed_stream(spark: SparkSession, log_dir: str, max_files_per_batch: int | No
     return reader.option("pathGlobFilter", "feed_files*.parquet").parquet(log_dir)
 
 
+LOG_FILES_SCHEMA = "path string, size bigint"
+
+
+def log_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``path, size`` of the files of the log, one row each."""
+    log = f"{log_dir.rstrip('/')}/feed_files.parquet"
+    fs, jlog = hadoop_fs(spark, log)
+    if not fs.exists(jlog):
+        _, jlog = hadoop_fs(spark, f"{log_dir.rstrip('/')}/feed_files*.parquet")
+    found = [
+        (part.getPath().toString(), part.getLen())
+        for match in fs.globStatus(jlog) or []
+        for part in fs.listStatus(match.getPath())
+        if part.getPath().getName().endswith(".parquet")
+    ]
+    return spark.createDataFrame(found, LOG_FILES_SCHEMA)
+
+
 def run_feed_stream(
     spark: SparkSession,
     log_dir: str,
@@ -43,7 +62,18 @@ def run_feed_stream(
 ):
     """Run the log stream into ``maintainer``.  With ``available_now`` the
     query processes what is there and stops; otherwise it keeps running and
-    the caller owns the returned query."""
+    the caller owns the returned query.
+
+    A file is read once.  If a file that an earlier run took has changed since,
+    deliveries in it would be missed, so this raises ``ValueError``: append new
+    part files, or load into a new state folder."""
+    taken = f"{maintainer.state_dir}/_log_files"
+    found = log_files(spark, log_dir)
+    if path_exists(spark, taken):
+        earlier = spark.read.schema(LOG_FILES_SCHEMA).parquet(taken)
+        changed = earlier.join(found, "path").where(earlier["size"] != found["size"])
+        if row := changed.first():
+            raise ValueError(f"{row.path} was rewritten after its deliveries were taken")
     writer = (
         feed_stream(spark, log_dir, max_files_per_batch)
         .writeStream.foreachBatch(lambda df, batch_id: maintainer.apply(df, batch_id))
@@ -52,6 +82,7 @@ def run_feed_stream(
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        found.write.mode("overwrite").parquet(taken)
         return query
     return writer.start()
 
@@ -115,15 +146,21 @@ def stream_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TOTALS_SCHEMA).parquet(m.output_path("totals"))
 
 
-def resume_feed_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def resume_feed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    max_files_per_batch: int = 16,
+) -> DataFrame:
     """Incremental load of the nine tables that resumes from its checkpoint.
 
-    Each run takes the log files not yet committed; a run with nothing new
-    changes nothing.  Returns ``table_name, rows_written`` of the tables as
+    Each run takes the log files not yet committed, at most
+    ``max_files_per_batch`` to a commit, so a stopped run loses little; a run with
+    nothing new changes nothing.  Returns ``table_name, rows_written`` of the tables as
     they stand after the run.
     """
     state = state_dir or run_folder(spark, "resume")
     m = FeedTableMaintainer(spark, state, TABLES)
-    run_feed_stream(spark, data_dir, m)
+    run_feed_stream(spark, data_dir, m, max_files_per_batch)
     rows = [(t, m.table(t).count()) for t in TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
