@@ -28,7 +28,7 @@ from paylens.operators.dedup import dedup_rows
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLES
 from paylens.session import hadoop_fs, run_concurrently, run_folder
-from paylens.sinks import read_written, write_csv, write_parquet
+from paylens.sinks import read_written, replace_table, write_csv, write_parquet
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
 log = logging.getLogger(__name__)
@@ -142,7 +142,7 @@ def _load_one(
     if written == 0:
         log.warning("%s: no rows extracted; the stored table is left as it is", table)
     else:
-        write_parquet(counted.drop("__n"), final)
+        replace_table(spark, counted.drop("__n"), final)
         log.info("%s: %d rows written", table, written)
         if export_csv:
             write_csv(read_written(spark, final, rows.schema), f"{out_dir}/csv/{table}")

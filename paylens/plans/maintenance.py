@@ -16,6 +16,9 @@ from paylens.session import run_concurrently, run_folder
 from paylens.sinks import replace_table, write_csv
 from paylens.sources.tables import read_table, table_path
 
+# Keeps files of wide tables near a few hundred megabytes, however few tasks write them.
+ROWS_PER_FILE = 10_000_000
+
 LAYOUT_TABLES = ["agg_transaction", "agg_user", "map_transaction", "top_transaction"]
 
 
@@ -73,6 +76,7 @@ def write_layout(df: DataFrame, path: str, partitions: int | None = None) -> Non
         df.repartitionByRange(n, "year", "state", tiebreak)
         .sortWithinPartitions("year", "state")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("year")
         .parquet(path)
     )

@@ -1,15 +1,19 @@
 """Writers for tables and CSV exports.
 
-Tables are Parquet folders written with Spark's overwrite mode.  Jobs that
+Tables are Parquet folders; a stored table is replaced by a complete new
+version in one step.  Jobs that
 must not replace a table with an empty one (the full load) stage their rows
 in a folder of the run first and write the table only when rows exist.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.schemas import TABLE_SCHEMAS
+from paylens.schemas import TABLE_SCHEMAS, TABLES
+from paylens.session import hadoop_fs, path_exists
 
 # CSV dialect of the exports: header line, fields with a comma, quote or line
 # break quoted with quotes doubled, NULL as an empty field, empty text as "",
@@ -41,23 +45,28 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
 def replace_table(
     spark: SparkSession, df: DataFrame, path: str, writer=None
 ) -> DataFrame:
-    """Write ``df`` over the table at ``path``, also when ``df`` reads it.
+    """Write ``df`` as the table at ``path``, also when ``df`` reads it.
 
-    The rows are written completely to a staging folder next to the table
-    first, then copied over the table with Spark's overwrite, and the staging
-    folder (made by this call) is removed.  ``writer(df, path)`` customises
-    the final write (partitioning, ordering); it defaults to plain Parquet.
-    Returns the table as now stored.
+    The new version is written completely to a folder next to the table and
+    then renamed into its place, so a failed write leaves the old version as it
+    was.  The old version is moved aside to ``<path>.replaced-<id>`` and stays
+    there until the owner of the folder removes it.  ``writer(df, path)``
+    customises the write (partitioning, ordering).  Returns the stored table.
     """
-    import uuid
-
-    from paylens.session import hadoop_fs
-
-    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    write_parquet(df, staged)
-    (writer or write_parquet)(read_written(spark, staged, df.schema), path)
-    fs, jstaged = hadoop_fs(spark, staged)
-    fs.delete(jstaged, True)
+    run = uuid.uuid4().hex[:12]
+    path = path.rstrip("/")
+    staged, old = f"{path}.staging-{run}", f"{path}.replaced-{run}"
+    (writer or write_parquet)(df, staged)
+    fs, target = hadoop_fs(spark, path)
+    _, new = hadoop_fs(spark, staged)
+    _, aside = hadoop_fs(spark, old)
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, aside):
+        raise OSError(f"cannot move the old version of {path} aside")
+    if not fs.rename(new, target):
+        if replaced:
+            fs.rename(aside, target)
+        raise OSError(f"cannot move the new version of {path} into place")
     return read_written(spark, path, df.schema)
 
 
@@ -66,16 +75,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def table_columns(table: str) -> list[str]:
-    return [f.name for f in TABLE_SCHEMAS[table].fields]
-
-
 def declare_tables(spark: SparkSession, folder: str, tables: list[str] | None = None) -> list[str]:
     """Create every missing table of ``folder`` as an empty typed Parquet
     table; existing tables are left alone.  Returns the names created."""
-    from paylens.schemas import TABLES
-    from paylens.session import path_exists
-
     created = []
     for t in tables or list(TABLES):
         path = f"{folder.rstrip('/')}/{t}.parquet"
