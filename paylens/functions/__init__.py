@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs.  All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from paylens.functions.jsonstrict import body_text, json_reject_reason, is_strict_json_object
+from paylens.functions.jsonstrict import body_text, with_reject_reason
 from paylens.functions.numeric import (
     as_count,
     nan_to_null,
@@ -19,8 +19,6 @@ __all__ = [
     "as_count",
     "body_text",
     "canonical_district",
-    "is_strict_json_object",
-    "json_reject_reason",
     "nan_to_null",
     "path_parts",
     "pct",
@@ -29,4 +27,5 @@ __all__ = [
     "round_half_even",
     "round_half_up",
     "sum_or_zero",
+    "with_reject_reason",
 ]

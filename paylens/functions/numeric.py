@@ -39,7 +39,7 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def pct(num: Column | str, den: Column | str) -> Column:
     """100 * num / den; NULL when either is NULL or den is 0."""
-    return F.lit(100.0) * ratio(num, den)
+    return F.try_divide(F.lit(100.0) * _c(num), _c(den).cast("double"))
 
 
 def pct_change(cur: Column | str, prev: Column | str) -> Column:

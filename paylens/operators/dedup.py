@@ -1,4 +1,4 @@
-"""Whole-row deduplication and its audit.
+"""Whole-row deduplication.
 
 Rows equal in every column, NULLs comparing equal, are kept once.  Spark plans
 ``dropDuplicates()`` as a hash aggregate with map-side partial aggregation, so
@@ -8,21 +8,8 @@ a row repeated millions of times is collapsed before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
-
-def dedup_audit(df: DataFrame, table_name: str) -> DataFrame:
-    """One row ``table_name, rows_before, rows_after`` for a table.
-
-    One aggregation over all columns gives both counts: the number of groups
-    is the number of distinct rows and the sum of group sizes the rows before.
-    """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.count(F.lit(1)).cast("bigint").alias("rows_after"),
-    ).select(F.lit(table_name).alias("table_name"), "rows_before", "rows_after")

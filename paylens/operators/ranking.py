@@ -1,8 +1,6 @@
-"""Top-k and ranking.
+"""Ranking.
 
-``top_k`` is a sort followed by a limit, which Spark plans as a distributed
-``TakeOrderedAndProject``: every task keeps its own k best rows and only those
-reach the final merge.  ``rank_within`` ranks inside groups; ties share a rank
+``rank_within`` ranks inside groups; ties share a rank
 and NULL measures rank after all others.  Followed by a filter such as
 ``rank <= k``, Spark adds a map-side ``WindowGroupLimit``, so a large group
 never reaches one task whole; ``rank_desc`` ranks every row of groups of any
@@ -17,10 +15,6 @@ from pyspark.sql import functions as F
 from paylens.session import shared_root
 
 
-def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    return df.orderBy(*order).limit(k)
-
-
 def rank_within(partition: list[str], measure: str) -> Column:
     """1 + the number of rows of the group with a strictly greater measure."""
     w = Window.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last())

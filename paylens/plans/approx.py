@@ -34,10 +34,11 @@ def approx_district_amount_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_distinct_districts_by_year_df(map_transaction: DataFrame) -> DataFrame:
-    """Per year, the approximate number of distinct (state, district) pairs."""
-    d = map_transaction.where(F.col("district").isNotNull())
-    return d.groupBy("year").agg(
-        F.approx_count_distinct(F.struct("state", "district"), DISTINCT_RSD)
+    """Per year, the approximate number of distinct (state, district) pairs;
+    0 for a year without named districts."""
+    pair = F.when(F.col("district").isNotNull(), F.struct("state", "district"))
+    return map_transaction.groupBy("year").agg(
+        F.approx_count_distinct(pair, DISTINCT_RSD)
         .cast("double")
         .alias("districts")
     )

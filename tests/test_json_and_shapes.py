@@ -5,7 +5,7 @@ All bodies here are made up for the test, including the damaged ones."""
 import json
 
 
-from paylens.functions.jsonstrict import json_reject_reason
+from paylens.functions.jsonstrict import with_reject_reason
 from paylens.operators.flatten import flatten_documents
 from paylens.functions.feedpath import path_parts
 
@@ -17,6 +17,7 @@ BODIES = [
     '{"a":1}}garbage', '{"a":1},{"b":2}', '{"a":"\\u00e9"}', '{"a":1e400}', '{"a":1} // c',
     '\t{"a":[]}\r\n', '{"a":01}', '{"a":"tab\there"}', '{"a":-}', '{"a":[1,]}', '{"a":1,}',
     '<html><body>503</body></html>', '{"a":1,"eof":true}', '{"doc":1}',
+    '{"a":1},"eof":true}',
 ]
 
 
@@ -37,7 +38,7 @@ def python_reason(raw: bytes):
 def test_reject_reasons_match_python_json(spark):
     raws = [b.encode("utf-8") for b in BODIES] + [b"\xff\xfe{}", b'{"a":"\xc3"}']
     df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i int, body binary")
-    got = dict(df.select("i", json_reject_reason("body").alias("r")).collect())
+    got = dict(with_reject_reason(df).select("i", "reason").collect())
     for i, raw in enumerate(raws):
         assert got[i] == python_reason(raw), raw
 
