@@ -37,9 +37,9 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
         homes = votes.groupBy("unit").agg(F.max_by("shard", F.struct("count", F.xxhash64("unit", "shard"))).alias("home"), F.sum("count").alias("members"))
         homes = tables.cut(homes)
         wished = {r.home: r.n for r in homes.groupBy("home").agg(F.sum("members").alias("n")).collect()}
-        shares = F.create_map(*[F.lit(x) for s, n in wished.items() for x in (s, min(1.0, quotas[s] / n))]) if wished else F.lit(None)
+        shares = F.array(*[F.lit(min(1.0, quota / max(1, wished.get(s, 0)))) for s, quota in enumerate(quotas)])
         # Whole groups are let in or stay out; those that stay out try another shard in the next round.
-        fits = _spread("unit", F.lit(number)) <= shares[F.col("home")]
+        fits = _spread("unit", F.lit(number)) <= F.get(shares, "home")
         other = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(len(quotas))).cast("int")
         moves = homes.select("unit", F.when(fits, F.col("home")).otherwise(other).alias("to"))
         linked = linked.join(moves, "unit").withColumn("shard", F.col("to")).drop("to")
