@@ -19,7 +19,7 @@ from paylens.llm import tables
 PASSAGES = 4000
 PASSAGE_CHARS = 2048
 DICTIONARY_BYTES = 112 << 10
-CALIBRATION_TEXTS = 4000
+TEXTS_PER_LABEL = 4000
 CHUNK_BYTES = 32 << 10
 LEVEL = 3
 
@@ -60,23 +60,32 @@ def fit_curve(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return weights[0] / scale, weights[1]
 
 
-def train(labelled: DataFrame) -> tuple[bytes, bytes, float, float]:
-    """Both dictionaries and the curve, from rows with a ``text`` and a ``quality`` of 0 or 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, quality`` of about TEXTS_PER_LABEL documents of each label, chosen
+    by a hash of ``doc_id`` before any text is read; the choice is small enough to broadcast."""
+    labels = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    shares = [min(1.0, TEXTS_PER_LABEL / max(1, counts.get(label, 0))) for label in (0, 1)]
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    chosen = labels.where(place < F.when(F.col("quality") == 0, shares[0]).otherwise(shares[1]))
+    return tables.cut(docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id"))
 
-    Half the texts, by a hash of ``doc_id``, give up to PASSAGES passages per label for the
-    dictionaries; up to CALIBRATION_TEXTS of the other half fit the curve.
+
+def train(docs: DataFrame, labels: DataFrame) -> tuple[bytes, bytes, float, float]:
+    """Both dictionaries and the curve, from ``docs`` whose ``doc_id`` has a ``quality`` in ``labels``.
+
+    Half the sampled texts, by a hash of ``doc_id``, give up to PASSAGES passages per label
+    for the dictionaries; the other half fits the curve.
     """
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    labelled = labelled.where("text != '' and quality is not null").select("text", "quality", half.alias("half"), F.xxhash64("doc_id", F.lit(7)).alias("turn"))
+    labelled = labelled_sample(docs, labels).select("text", "quality", half.alias("half"), F.xxhash64("doc_id", F.lit(7)).alias("turn"))
     passages = labelled.where("half = 0").select("quality", "turn", "text", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PASSAGE_CHARS))).alias("at"))
     passages = passages.select("quality", F.xxhash64("turn", "at").alias("turn"), F.expr(f"substring(text, int(at * {PASSAGE_CHARS} + 1), {PASSAGE_CHARS})").alias("text"))
     found = {label: [r.text.encode() for r in passages.where(F.col("quality") == label).orderBy("turn").limit(PASSAGES).select("text").collect()] for label in (1, 0)}
     good, bad = (dictionary(found[label]) for label in (1, 0))
 
     difference = _difference(good, bad)
-    seen = labelled.where("half = 1").select("quality", "turn", "text")
-    turns = seen.select("turn").orderBy("turn").limit(CALIBRATION_TEXTS).agg(F.max("turn")).first()[0]
-    sample = seen.where(F.col("turn") <= (turns or 0)).select("quality", difference("text").alias("x")).toPandas()
+    sample = labelled.where("half = 1").select("quality", difference("text").alias("x")).toPandas()
     if sample.empty:
         return good, bad, 0.0, 0.0
     return good, bad, *fit_curve(sample.x.to_numpy(), sample.quality.to_numpy().astype(float))
@@ -90,19 +99,19 @@ def _difference(good: bytes, bad: bytes):
     return difference
 
 
-def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability that its ``text`` is good.
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``quality_score``, the probability that its ``text`` is good, as
+    ``labels`` (``doc_id``, ``quality`` of 0 or 1) teach it.
 
     Null and empty texts have no difference in size and get the curve's value there.
     Without labelled texts every score is 0.5.
     """
-    good, bad, slope, intercept = train(labelled)
+    good, bad, slope, intercept = train(docs, labels)
     return docs.withColumn("quality_score", 1 / (1 + F.exp(-(_difference(good, bad)("text") * slope + intercept))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of them is held out from training."""
     docs, held_out = tables.read(spark, data_dir, "documents").select("doc_id", "text"), tables.held_out(F.col("doc_id"), 5, 0)
-    labelled = docs.where(~held_out).join(tables.read(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality_scores(docs, labelled)
+    scored = quality_scores(docs, tables.read(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
