@@ -5,9 +5,11 @@ one strict JSON object) and returns the table's columns.  A document becomes
 its rows in a single ``inline`` generator over an array built with higher-order
 functions, so there is no intermediate exploded row and no shuffle.
 
-Rules shared by all shapes: a missing, null or empty list gives no rows and a
-null element is skipped (``array_compact``); a missing leaf, NaN, or a leaf of
-the wrong JSON type is NULL; an integral number such as ``12.0`` is a count.
+Rules shared by all shapes: a missing, null or empty list gives no rows; a null
+element, or one that is not an object, is skipped and its neighbours stay; a
+missing leaf, NaN, or a leaf of the wrong JSON type is NULL; an integral number
+such as ``12.0`` is a count; a repeated key keeps its last value.  Leaves are read
+as VARIANT, which keeps the type they have in the document and every digit.
 """
 
 from __future__ import annotations
@@ -17,81 +19,90 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.jsonleaf import count_leaf, name_leaf, number_leaf, text_leaf
 from paylens.functions.jsonstrict import STRICT_JSON_OPTIONS
-from paylens.functions.numeric import as_count, nan_to_null
 from paylens.schemas import DOC_SCHEMAS, SHAPE_OF_TABLE, TABLE_SCHEMAS
 
 KEYS = ["state", "year", "quarter"]
 
+METRIC = "type variant, count variant, amount variant"
 
-def _items(c: Column) -> Column:
-    return F.array_compact(c)
+
+def _records(items: Column, schema: str) -> Column:
+    """The objects among a list's elements, each parsed with ``schema``."""
+    objects = F.filter(items, lambda e: e.startswith("{"))
+    return F.transform(objects, lambda e: F.from_json(e, schema, STRICT_JSON_OPTIONS))
+
+
+def _nested(outer: Column, rows: Callable[[Column], Column]) -> Column:
+    """All rows that ``rows`` makes of the elements of ``outer``, in one array."""
+    return F.flatten(F.array_compact(F.transform(outer, rows)))
 
 
 def _payment_rows(data: Column) -> Column:
-    return F.flatten(
-        F.array_compact(
-            F.transform(
-                _items(data["transactionData"]),
-                lambda t: F.transform(
-                    _items(t["paymentInstruments"]),
-                    lambda p: F.struct(
-                        t["name"].alias("transaction_type"),
-                        as_count(p["count"]).alias("count"),
-                        nan_to_null(p["amount"]).alias("amount"),
-                    ),
-                ),
-            )
-        )
+    return _nested(
+        _records(data["transactionData"], "name variant, paymentInstruments array<string>"),
+        lambda t: F.transform(
+            _records(t["paymentInstruments"], "count variant, amount variant"),
+            lambda p: F.struct(
+                text_leaf(t["name"]).alias("transaction_type"),
+                count_leaf(p["count"]).alias("count"),
+                number_leaf(p["amount"]).alias("amount"),
+            ),
+        ),
     )
 
 
 def _brand_rows(data: Column) -> Column:
     return F.transform(
-        _items(data["usersByDevice"]),
+        _records(data["usersByDevice"], "brand variant, count variant, percentage variant"),
         lambda u: F.struct(
-            u["brand"].alias("brand"),
-            as_count(u["count"]).alias("count"),
-            nan_to_null(u["percentage"]).alias("percentage"),
+            text_leaf(u["brand"]).alias("brand"),
+            count_leaf(u["count"]).alias("count"),
+            number_leaf(u["percentage"]).alias("percentage"),
         ),
     )
 
 
 def _district_metric_rows(data: Column) -> Column:
-    return F.flatten(
-        F.array_compact(
-            F.transform(
-                _items(data["hoverDataList"]),
-                lambda d: F.transform(
-                    _items(d["metric"]),
-                    lambda m: F.struct(
-                        d["name"].alias("district"),
-                        m["type"].alias("metric_type"),
-                        as_count(m["count"]).alias("count"),
-                        nan_to_null(m["amount"]).alias("amount"),
-                    ),
-                ),
-            )
-        )
+    return _nested(
+        _records(data["hoverDataList"], "name variant, metric array<string>"),
+        lambda d: F.transform(
+            _records(d["metric"], METRIC),
+            lambda m: F.struct(
+                text_leaf(d["name"]).alias("district"),
+                text_leaf(m["type"]).alias("metric_type"),
+                count_leaf(m["count"]).alias("count"),
+                number_leaf(m["amount"]).alias("amount"),
+            ),
+        ),
     )
 
 
 def _district_user_rows(data: Column) -> Column:
     # A key repeated inside one object keeps only its last entry; an entry
-    # whose value is null is skipped.
-    entries = F.map_entries(data["hoverData"])
+    # whose value is null or no object is skipped.
     keys = F.map_keys(data["hoverData"])
     last = F.filter(
-        entries,
-        lambda e, i: e["value"].isNotNull()
+        F.map_entries(data["hoverData"]),
+        lambda e, i: e["value"].startswith("{")
         & ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]),
     )
-    return F.transform(
+    users = F.transform(
         last,
         lambda e: F.struct(
             e["key"].alias("district"),
-            as_count(e["value"]["registeredUsers"]).alias("registered_users"),
-            as_count(e["value"]["appOpens"]).alias("app_opens"),
+            F.from_json(
+                e["value"], "registeredUsers variant, appOpens variant", STRICT_JSON_OPTIONS
+            ).alias("leaf"),
+        ),
+    )
+    return F.transform(
+        users,
+        lambda u: F.struct(
+            u["district"].alias("district"),
+            count_leaf(u["leaf"]["registeredUsers"]).alias("registered_users"),
+            count_leaf(u["leaf"]["appOpens"]).alias("app_opens"),
         ),
     )
 
@@ -99,42 +110,42 @@ def _district_user_rows(data: Column) -> Column:
 LEVELS = [("states", "state"), ("districts", "district"), ("pincodes", "pincode")]
 
 
-def _stack_levels(data: Column, make: Callable[[str, Column], Column]) -> Column:
+def _stack_levels(data: Column, schema: str, make: Callable[[str, Column], Column]) -> Column:
     def tagged(tag: str) -> Callable[[Column], Column]:
         # transform() passes the index to a two-argument function, so the
         # level tag is bound here rather than as a default argument.
         return lambda e: make(tag, e)
 
-    return F.flatten(
-        F.array_compact(
-            F.array(*[F.transform(_items(data[field]), tagged(tag)) for field, tag in LEVELS])
-        )
-    )
+    levels = [F.transform(_records(data[field], schema), tagged(tag)) for field, tag in LEVELS]
+    return F.flatten(F.array_compact(F.array(*levels)))
 
 
 def _top_rows(data: Column) -> Column:
     def make(tag: str, e: Column) -> Column:
-        named = F.when(e["entityName"] != F.lit(""), e["entityName"])
         return F.struct(
             F.lit(tag).alias("level"),
-            F.coalesce(named, e["name"]).alias("entity"),
-            e["metric"]["type"].alias("metric_type"),
-            as_count(e["metric"]["count"]).alias("count"),
-            nan_to_null(e["metric"]["amount"]).alias("amount"),
+            F.coalesce(
+                F.nullif(name_leaf(e["entityName"]), F.lit("")), name_leaf(e["name"])
+            ).alias("entity"),
+            text_leaf(e["metric"]["type"]).alias("metric_type"),
+            count_leaf(e["metric"]["count"]).alias("count"),
+            number_leaf(e["metric"]["amount"]).alias("amount"),
         )
 
-    return _stack_levels(data, make)
+    return _stack_levels(
+        data, f"entityName variant, name variant, metric struct<{METRIC}>", make
+    )
 
 
 def _top_user_rows(data: Column) -> Column:
     def make(tag: str, e: Column) -> Column:
         return F.struct(
             F.lit(tag).alias("level"),
-            e["name"].alias("entity"),
-            as_count(e["registeredUsers"]).alias("registered_users"),
+            name_leaf(e["name"]).alias("entity"),
+            count_leaf(e["registeredUsers"]).alias("registered_users"),
         )
 
-    return _stack_levels(data, make)
+    return _stack_levels(data, "name variant, registeredUsers variant", make)
 
 
 ROW_BUILDERS: dict[str, Callable[[Column], Column]] = {

@@ -21,14 +21,14 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.dedup import dedup_rows
 from paylens.operators.flatten import flatten_documents
 from paylens.schemas import DATASET_OF_TABLE, TABLES
 from paylens.session import hadoop_fs, run_concurrently, run_folder
-from paylens.sinks import read_written, replace_table, write_csv, write_parquet
+from paylens.sinks import read_written, switch_version, write_csv, write_parquet, write_version
 from paylens.sources.feed import current_files, read_feed, valid_documents
 
 log = logging.getLogger(__name__)
@@ -122,33 +122,34 @@ def top_states_from_feed(
 
 
 def _load_one(
-    spark: SparkSession, current: DataFrame, table: str, out_dir: str, work: str, export_csv: bool
+    spark: SparkSession, current: DataFrame, table: str, out_dir: str, export_csv: bool
 ) -> tuple[str, int, int]:
     """Flatten, deduplicate and write one table; returns (table, extracted,
-    written).  The grouped rows with their multiplicity are staged once; the
-    audit counts come from the staged files, and only a non-empty result is
-    written over the table."""
+    written).  The rows are written once, as the table's new version; the counts
+    are observed in that write, and an empty version does not replace the table."""
     rows = flatten_documents(valid_documents(current, table), table)
-    staged = f"{work}/{table}-rows"
     grouped = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
-    write_parquet(grouped, staged)
-    counted = read_written(spark, staged, grouped.schema)
-    extracted, written = counted.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)), F.count(F.lit(1))
-    ).first()
+    counts = Observation()
+    observed = grouped.observe(
+        counts,
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("extracted"),
+        F.count(F.lit(1)).alias("written"),
+    )
     final = f"{out_dir}/{table}.parquet"
+    staged = write_version(observed.drop("__n"), final)
+    extracted, written = counts.get["extracted"], counts.get["written"]
     if extracted > written:
         log.info("%s: dropped %d duplicate rows", table, extracted - written)
     if written == 0:
         log.warning("%s: no rows extracted; the stored table is left as it is", table)
+        fs, empty = hadoop_fs(spark, staged)
+        fs.delete(empty, True)
     else:
-        replace_table(spark, counted.drop("__n"), final)
+        switch_version(spark, staged, final)
         log.info("%s: %d rows written", table, written)
         if export_csv:
             write_csv(read_written(spark, final, rows.schema), f"{out_dir}/csv/{table}")
-    fs, jstaged = hadoop_fs(spark, staged)
-    fs.delete(jstaged, True)
-    return table, int(extracted), int(written)
+    return table, extracted, written
 
 
 def load_tables(
@@ -177,7 +178,7 @@ def load_tables(
     current = stage_current_files(spark, feed, work, tables)
     quarantine(current, out_dir)
     results = run_concurrently(
-        lambda t: _load_one(spark, current, t, out_dir, work, export_csv), tables, parallel_tables
+        lambda t: _load_one(spark, current, t, out_dir, export_csv), tables, parallel_tables
     )
     fs, jwork = hadoop_fs(spark, work)
     files = (

@@ -2,10 +2,7 @@
 
 Every table starts with ``state, year, quarter``.  Counts are 64-bit
 integers, money and shares are doubles.  The document schemas list only the
-fields the flatteners read; anything else in a document is ignored.  Numeric
-leaves are parsed as DOUBLE on purpose: Spark then rejects a number written as
-a JSON string (it becomes NULL) while accepting ``12`` and ``12.0`` alike; the
-flatteners turn integral doubles back into BIGINT.
+lists the flatteners read; anything else in a document is ignored.
 """
 
 from __future__ import annotations
@@ -59,32 +56,16 @@ DATASET_OF_TABLE: dict[str, str] = {
 TABLE_OF_DATASET: dict[str, str] = {v: k for k, v in DATASET_OF_TABLE.items()}
 
 # Document shapes, as DDL for from_json.  Each document is {"data": {...}}.
-_PAYMENT = "struct<count: double, amount: double>"
-_METRIC = "struct<type: string, count: double, amount: double>"
-_TOP_ITEM = f"struct<entityName: string, name: string, metric: {_METRIC}>"
-_TOP_USER_ITEM = "struct<name: string, registeredUsers: double>"
+# Lists stay JSON text here, so that the flatteners read each element by itself.
+_LEVEL_LISTS = "data struct<states: array<string>, districts: array<string>, pincodes: array<string>>"
 
 DOC_SCHEMAS: dict[str, str] = {
-    "aggregated": (
-        "data struct<transactionData: array<struct<name: string, "
-        f"paymentInstruments: array<{_PAYMENT}>>>>"
-    ),
-    "aggregated_user": (
-        "data struct<usersByDevice: array<struct<brand: string, count: double, "
-        "percentage: double>>>"
-    ),
-    "map": f"data struct<hoverDataList: array<struct<name: string, metric: array<{_METRIC}>>>>",
-    "map_user": (
-        "data struct<hoverData: map<string, struct<registeredUsers: double, appOpens: double>>>"
-    ),
-    "top": (
-        f"data struct<states: array<{_TOP_ITEM}>, districts: array<{_TOP_ITEM}>, "
-        f"pincodes: array<{_TOP_ITEM}>>"
-    ),
-    "top_user": (
-        f"data struct<states: array<{_TOP_USER_ITEM}>, districts: array<{_TOP_USER_ITEM}>, "
-        f"pincodes: array<{_TOP_USER_ITEM}>>"
-    ),
+    "aggregated": "data struct<transactionData: array<string>>",
+    "aggregated_user": "data struct<usersByDevice: array<string>>",
+    "map": "data struct<hoverDataList: array<string>>",
+    "map_user": "data struct<hoverData: map<string, string>>",
+    "top": _LEVEL_LISTS,
+    "top_user": _LEVEL_LISTS,
 }
 
 # Shape of each table's documents.

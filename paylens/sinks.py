@@ -1,9 +1,8 @@
 """Writers for tables and CSV exports.
 
 Tables are Parquet folders; a stored table is replaced by a complete new
-version in one step.  Jobs that
-must not replace a table with an empty one (the full load) stage their rows
-in a folder of the run first and write the table only when rows exist.
+version in one step.  Jobs that must not replace a table with an empty one (the
+full load) write the new version and switch to it only if it holds rows.
 """
 
 from __future__ import annotations
@@ -42,24 +41,22 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_table(
-    spark: SparkSession, df: DataFrame, path: str, writer=None
-) -> DataFrame:
-    """Write ``df`` as the table at ``path``, also when ``df`` reads it.
+def write_version(df: DataFrame, path: str, writer=None) -> str:
+    """Write a complete new version of the table at ``path`` next to it; returns its folder."""
+    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    (writer or write_parquet)(df, staged)
+    return staged
 
-    The new version is written completely to a folder next to the table and
-    then renamed into its place, so a failed write leaves the old version as it
-    was.  The old version is moved aside to ``<path>.replaced-<id>`` and stays
-    there until the owner of the folder removes it.  ``writer(df, path)``
-    customises the write (partitioning, ordering).  Returns the stored table.
-    """
-    run = uuid.uuid4().hex[:12]
+
+def switch_version(spark: SparkSession, staged: str, path: str) -> None:
+    """Rename the version that ``write_version`` wrote into the table's place.
+
+    The old version is moved aside to ``<path>.replaced-<id>`` and stays there
+    until the owner of the folder removes it."""
     path = path.rstrip("/")
-    staged, old = f"{path}.staging-{run}", f"{path}.replaced-{run}"
-    (writer or write_parquet)(df, staged)
     fs, target = hadoop_fs(spark, path)
     _, new = hadoop_fs(spark, staged)
-    _, aside = hadoop_fs(spark, old)
+    _, aside = hadoop_fs(spark, f"{path}.replaced-{uuid.uuid4().hex[:12]}")
     replaced = fs.exists(target)
     if replaced and not fs.rename(target, aside):
         raise OSError(f"cannot move the old version of {path} aside")
@@ -67,6 +64,16 @@ def replace_table(
         if replaced:
             fs.rename(aside, target)
         raise OSError(f"cannot move the new version of {path} into place")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, writer=None) -> DataFrame:
+    """Write ``df`` as the table at ``path``, also when ``df`` reads it.
+
+    The new version is complete before it takes the old one's place, so a failed
+    write leaves the old version as it was.  ``writer(df, path)`` customises the
+    write (partitioning, ordering).  Returns the stored table.
+    """
+    switch_version(spark, write_version(df, path, writer), path)
     return read_written(spark, path, df.schema)
 
 

@@ -11,15 +11,17 @@ through an aggregation:
 1. ``(received_at, file_id)`` is packed into one sortable DECIMAL(38,0), so
    ``max`` over it runs in a hash aggregate with map-side partial
    aggregation; grouping first by ``(path, file_id)`` collapses copied log
-   lines and gives the distinct delivery count.  A path delivered millions
+   lines, picks one of them by its place in the log, ``log_row``, and gives the
+   distinct delivery count.  A path delivered millions
    of times, or a line copied millions of times, is combined before the
    shuffle.  This step reads only the three key columns.
 2. The winning deliveries are fetched by joining the log with the winners
-   (one row per path) on ``(path, key)``; adaptive execution broadcasts the
+   (one row per path) on path, key and ``log_row``; adaptive execution broadcasts the
    winners when their measured size is small and otherwise splits skewed
    partitions.
-3. Copies of a winning line are dropped, keeping one row per path; the
-   winner's key is unique per path, so this reuses the join's partitioning.
+
+A log without ``log_row``, such as one built by hand, drops the copies of a winning
+line after the join instead.
 """
 
 from __future__ import annotations
@@ -39,9 +41,15 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path").cast("string"),
         F.col("received_at").cast("timestamp"),
         F.col("body").cast("binary"),
+        log_row(),
     )
 
 
+def log_row() -> Column:
+    """Where a line of a Parquet log is stored: tells copies of one line apart."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("log_row")
+
+
 def document_deliveries(feed: DataFrame, tables: list[str] | None = None) -> DataFrame:
     """Deliveries whose path is a document of the registered datasets (or of
     the given tables), with the ``dataset`` folder taken from the path.  The
@@ -68,18 +76,22 @@ def delivery_order(received_at: str = "received_at", file_id: str = "file_id") -
 def resolve_current(deliveries: DataFrame) -> DataFrame:
     """Latest delivery per path: the delivery's columns plus ``deliveries``,
     the number of distinct file ids of the path."""
+    placed = "log_row" in deliveries.columns
     keyed = deliveries.withColumn("__order", delivery_order())
-    per_delivery = keyed.groupBy("path", "file_id").agg(F.max("__order").alias("__order"))
-    winners = per_delivery.groupBy("path").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.max("__order").alias("__order")
+    if not placed:
+        keyed = keyed.withColumn("log_row", F.lit(0).cast("bigint"))
+    per_delivery = keyed.groupBy("path", "file_id").agg(
+        F.max("__order").alias("__order"), F.max_by("log_row", "__order").alias("log_row")
     )
-    # Deduplicating on the join keys keeps the join's partitioning, so copies
-    # of a winning line are dropped without another exchange.
-    return (
-        keyed.join(winners, ["path", "__order"], "inner")
-        .dropDuplicates(["path", "__order"])
-        .drop("__order")
+    winners = per_delivery.groupBy("path").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.max("__order").alias("__order"),
+        F.max_by("log_row", "__order").alias("log_row"),
     )
+    current = keyed.join(winners, ["path", "__order", "log_row"])
+    if not placed:
+        current = current.dropDuplicates(["path"])
+    return current.drop("__order", "log_row")
 
 
 def current_files(feed: DataFrame, tables: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import DATASET_OF_TABLE, FEED_SCHEMA, TABLE_SCHEMAS, TABLES
 from paylens.session import hadoop_fs, path_exists, run_folder
+from paylens.sources.feed import log_row
 from paylens.streaming.maintainer import FeedTableMaintainer, period_key
 
 
@@ -31,8 +32,10 @@ def feed_stream(spark: SparkSession, log_dir: str, max_files_per_batch: int | No
     log = f"{log_dir.rstrip('/')}/feed_files.parquet"
     fs, jlog = hadoop_fs(spark, log)
     if fs.exists(jlog) and fs.getFileStatus(jlog).isDirectory():
-        return reader.parquet(log)
-    return reader.option("pathGlobFilter", "feed_files*.parquet").parquet(log_dir)
+        lines = reader.parquet(log)
+    else:
+        lines = reader.option("pathGlobFilter", "feed_files*.parquet").parquet(log_dir)
+    return lines.select("*", log_row())
 
 
 LOG_FILES_SCHEMA = "path string, size bigint"

@@ -133,3 +133,29 @@ def test_top_user_shape_uses_name_only(spark):
     assert _flat(spark, "top_user", doc) == [
         ("state", "alpha", 20), ("district", None, 7), ("pincode", "000123", 3)
     ]
+
+
+def test_leaves_keep_their_json_type(spark):
+    doc = """{"data": {"transactionData": [5, "x", [1],
+      {"name": "big", "paymentInstruments": [7, {"count": 9007199254740993, "amount": 0.1}]},
+      {"name": 5, "paymentInstruments": [{"count": 1, "count": "x", "amount": "3"}]},
+      {"name": {"x": 1, "x": 2}, "paymentInstruments": [{"count": 1.5, "amount": 2}]},
+      {"name": true, "paymentInstruments": [{"count": 1e3, "amount": true}]},
+      {"name": "huge", "paymentInstruments": [{"count": 12345678901234567890}]},
+      {"name": "none", "paymentInstruments": 5}]}}"""
+    assert _flat(spark, "agg_transaction", doc) == [
+        ("big", 9007199254740993, 0.1), (None, None, None), (None, None, 2.0), (None, 1000, None),
+        ("huge", None, None),
+    ]
+
+
+def test_stray_values_keep_their_neighbours(spark):
+    users = '{"data": {"hoverData": {"north": 5, "south": {"registeredUsers": 4, "appOpens": "1"}, "east": []}}}'
+    assert _flat(spark, "map_user", users) == [("south", 4, None)]
+    top = """{"data": {"states": 3, "pincodes": [{"name": 1000001, "metric": 5}, 9],
+      "districts": [{"entityName": true, "name": "north", "metric": {"type": 1, "count": 2}}]}}"""
+    assert _flat(spark, "top_transaction", top) == [
+        ("district", "north", None, 2, None), ("pincode", "1000001", None, None, None)
+    ]
+    hover = '{"data": {"hoverDataList": [{"name": 8, "metric": [null, 1, {"type": false, "count": 1}]}, 6]}}'
+    assert _flat(spark, "map_transaction", hover) == [(None, None, 1, None)]

@@ -70,4 +70,7 @@ def test_current_files_aggregate_keys_only(spark, folder):
     plan = _plan(current_files(read_feed(spark, folder)))
     assert "HashAggregate(keys=[path" in plan
     # The key-only branch reads no bodies; only the winners' join reads them.
-    assert "ReadSchema: struct<file_id:bigint,path:string,received_at:timestamp>" in plan
+    assert "ReadSchema: struct<file_id:bigint,path:string,received_at:timestamp,_tmp" in plan
+    assert plan.count("body:binary") == 1
+    # Copies of a log line are told apart by their place, so no body is aggregated.
+    assert "first(body" not in plan and "SortAggregate" not in plan

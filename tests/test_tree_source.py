@@ -79,6 +79,7 @@ def test_registered_dataset_loads_from_tree(spark, tree, tmp_path):
     from pyspark.sql import types as T
 
     from paylens import schemas
+    from paylens.functions import as_count
     from paylens.operators import flatten
 
     saved = [(d, dict(d)) for d in (schemas.TABLE_SCHEMAS, schemas.DATASET_OF_TABLE,
@@ -90,7 +91,7 @@ def test_registered_dataset_loads_from_tree(spark, tree, tmp_path):
         flatten.register_shape(
             "models", "data struct<models: array<struct<model: string, users: double>>>",
             lambda data: F.transform(F.array_compact(data["models"]), lambda m: F.struct(
-                m["model"].alias("model"), flatten.as_count(m["users"]).alias("users"))),
+                m["model"].alias("model"), as_count(m["users"]).alias("users"))),
         )
         schemas.register_dataset(
             "agg_model", "aggregated/model",
