@@ -163,6 +163,14 @@ def parse_document(text: Column, shape: str) -> Column:
     return F.from_json(text, DOC_SCHEMAS[shape], STRICT_JSON_OPTIONS)["data"]
 
 
+def document_total(text: Column, table: str, measure: str) -> Column:
+    """Sum of ``measure`` over the distinct rows of one document; NULL without values."""
+    shape = SHAPE_OF_TABLE[table]
+    rows = F.array_distinct(ROW_BUILDERS[shape](parse_document(text, shape)))
+    values = F.array_compact(F.transform(rows, lambda r: r[measure]))
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, v: a + v))
+
+
 def flatten_documents(docs: DataFrame, table: str, extra: list[str] | None = None) -> DataFrame:
     """Rows of ``table`` from documents ``state, year, quarter, text``.
 

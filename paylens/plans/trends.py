@@ -12,10 +12,11 @@ text forms its own group; every stored row counts, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.numeric import pct, ratio
+from paylens.functions.text import canonical_district
 from paylens.operators.growth import change_pct, previous
 from paylens.operators.joins import full_outer_on
 from paylens.operators.ranking import rank_desc, rank_within
@@ -671,3 +672,106 @@ def insurance_growth_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INSURANCE_GROWTH_BY_STATE_SQL = STATE_YOY_GROWTH_SQL.replace("agg_transaction", "agg_insurance")
+
+
+def pincode_share_of_district_df(top_transaction: DataFrame, pincode_directory: DataFrame) -> DataFrame:
+    """Per listed district and quarter, the amount of its listed pincodes as a percent of
+    the district's own top-list amount.  The lists differ, so it can exceed 100."""
+    listed = (
+        top_transaction.where("level in ('district', 'pincode') and entity is not null")
+        .groupBy("level", "state", *PERIOD, "entity")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    places = pincode_directory.where("district is not null").select(
+        "state", F.col("pincode").alias("entity"), "district"
+    )
+    pincodes = (
+        listed.where("level = 'pincode'").join(places, ["state", "entity"])
+        .groupBy("state", *PERIOD, "district")
+        .agg(F.count(F.lit(1)).alias("pincodes"), F.sum("amount").alias("pincode_amount"))
+    )
+    districts = listed.where("level = 'district'").select(
+        "state", *PERIOD, F.col("entity").alias("district"), F.col("amount").alias("district_amount")
+    )
+    return districts.join(pincodes, ["state", *PERIOD, "district"], "left").select(
+        "state", *PERIOD, "district", F.coalesce("pincodes", F.lit(0)).alias("pincodes"),
+        "pincode_amount", "district_amount", pct("pincode_amount", "district_amount").alias("share_pct"),
+    )
+
+
+def pincode_share_of_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pincode_share_of_district_df(
+        _t(spark, data_dir, "top_transaction"), _t(spark, data_dir, "pincode_directory")
+    )
+
+
+PINCODE_SHARE_OF_DISTRICT_SQL = """
+WITH p AS (SELECT t.state, t.year, t.quarter, d.district, COUNT(DISTINCT t.entity) AS pincodes,
+                  SUM(t.amount) AS amount
+           FROM top_transaction t JOIN pincode_directory d ON d.state = t.state AND d.pincode = t.entity
+           WHERE t.level = 'pincode' AND d.district IS NOT NULL GROUP BY ALL)
+SELECT t.state, t.year, t.quarter, t.entity, COALESCE(ANY_VALUE(p.pincodes), 0), ANY_VALUE(p.amount),
+       SUM(t.amount), 100 * ANY_VALUE(p.amount) / NULLIF(SUM(t.amount), 0)
+FROM top_transaction t LEFT JOIN p
+  ON p.state = t.state AND p.year = t.year AND p.quarter = t.quarter AND p.district = t.entity
+WHERE t.level = 'district' AND t.entity IS NOT NULL GROUP BY t.state, t.year, t.quarter, t.entity
+"""
+
+
+def insurance_penetration_by_district_rank_df(
+    map_transaction: DataFrame, map_insurance: DataFrame, k: int = 3
+) -> DataFrame:
+    """Per state, insurance as a percent of transaction amount in its k largest districts
+    (ties included) and in the rest, rows without a district among them."""
+
+    def summed(table: DataFrame, amount: str) -> DataFrame:
+        return table.groupBy("state", canonical_district("district").alias("name")).agg(
+            F.sum("amount").alias(amount)
+        )
+
+    tx = summed(map_transaction, "tx").withColumn("paying", F.lit(True))
+    volume = F.when(F.col("name").isNotNull(), F.col("tx"))
+    place = F.rank().over(Window.partitionBy("state").orderBy(volume.desc_nulls_last()))
+    tx = tx.withColumn("large", volume.isNotNull() & (place <= k))
+    both = full_outer_on(tx, summed(map_insurance, "insured"), ["state", "name"], null_safe=["name"])
+
+    def share(part: str) -> Column:
+        of = [F.sum(F.when(F.expr(part), F.col(c))) for c in ("insured", "tx")]
+        return pct(*of)
+
+    return (
+        both.groupBy("state")
+        .agg(
+            F.sum("tx").alias("tx_amount"),
+            share("large").alias("largest_pct"),
+            share("not coalesce(large, false)").alias("rest_pct"),
+            F.max("paying").alias("paying"),
+        )
+        .where("paying")
+        .drop("paying")
+    )
+
+
+def insurance_penetration_by_district_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insurance_penetration_by_district_rank_df(
+        _t(spark, data_dir, "map_transaction"), _t(spark, data_dir, "map_insurance")
+    )
+
+
+INSURANCE_PENETRATION_BY_DISTRICT_RANK_SQL = r"""
+WITH rows AS (
+  SELECT state, regexp_replace(lower(trim(district, ' ')), ' district$', '') AS name, amount AS tx,
+         NULL AS ins, 1 AS paying FROM map_transaction
+  UNION ALL
+  SELECT state, regexp_replace(lower(trim(district, ' ')), ' district$', ''), NULL, amount, 0
+  FROM map_insurance),
+volumes AS (SELECT state, name, SUM(tx) AS volume FROM rows WHERE name IS NOT NULL GROUP BY ALL
+            HAVING SUM(tx) IS NOT NULL),
+large AS (SELECT state, name FROM volumes v WHERE
+          (SELECT COUNT(*) FROM volumes w WHERE w.state = v.state AND w.volume > v.volume) < 3)
+SELECT r.state, SUM(tx),
+       100 * SUM(ins) FILTER (l.name IS NOT NULL) / NULLIF(SUM(tx) FILTER (l.name IS NOT NULL), 0),
+       100 * SUM(ins) FILTER (l.name IS NULL) / NULLIF(SUM(tx) FILTER (l.name IS NULL), 0)
+FROM rows r LEFT JOIN large l ON l.state = r.state AND l.name = r.name
+GROUP BY r.state HAVING MAX(paying) = 1
+"""
