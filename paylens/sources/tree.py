@@ -10,13 +10,15 @@ quarantine, flattening, full load, upserts) then works on a tree unchanged.
 Listing is recursive and done once for the whole root (much faster than one
 glob per folder level); only ``*.json`` names are kept, and the loaders keep
 only files at exactly the document depth.  Spark skips names starting with
-``_`` or ``.``, and a zero-byte file yields no row, so it is neither loaded
-nor reported.  A missing root gives an empty log and a warning.
+``_`` or ``.``.  A zero-byte file yields no row there, so it is added from the
+listing with an empty body and the epoch as its time, and is then reported as
+``empty``.  A missing root gives an empty log and a warning.
 """
 
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,23 @@ def read_json_tree(spark: SparkSession, root: str) -> DataFrame:
     relative = F.when(
         F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)
     )
-    return files.select(
+    found = files.select(
         F.xxhash64("path").alias("file_id"),
         relative.alias("path"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("body"),
     ).where(F.col("path").isNotNull())
+    # The listing has URLs; the source's own paths are not encoded.
+    skip = len(fs.makeQualified(jroot).toUri().getPath().rstrip("/")) + 1
+    listed = [(unquote(urlsplit(url).path)[skip:],) for url in files.inputFiles()]
+    empty = (
+        spark.createDataFrame(listed, "path string")
+        .join(found.select("path"), "path", "left_anti")
+        .select(
+            F.xxhash64(F.concat(F.lit(prefix), "path")).alias("file_id"),
+            "path",
+            F.timestamp_seconds(F.lit(0)).alias("received_at"),
+            F.lit(b"").alias("body"),
+        )
+    )
+    return found.unionByName(empty)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from paylens.plans.ingest import load_tree
+from paylens.sources.feed import current_files
 from paylens.sources.tables import read_table, register_tables
 from paylens.sources.tree import read_json_tree
 
@@ -60,6 +61,18 @@ def test_load_tree(spark, tree, tmp_path):
     assert spark.sql("SELECT SUM(count) FROM agg_transaction").first()[0] == 6
 
 
+def test_zero_byte_files_are_rejected(spark, tree, tmp_path):
+    path = "aggregated/transaction/country/mainland/state/a b+%41/2020/1.json"
+    _put(tree, path, "")
+    read = read_json_tree(spark, tree)
+    assert [r.path for r in read.where("octet_length(body) = 0").collect()] == [path]
+    assert read.count() == read.select("path").distinct().count() == 8
+    rejected = current_files(read).where("not valid").select("path", "reason").collect()
+    assert (path, "empty") in [tuple(r) for r in rejected]
+    rep = {r.table_name: r for r in load_tree(spark, tree, str(tmp_path / "tables")).collect()}
+    assert (rep["agg_transaction"].files_read, rep["agg_transaction"].files_rejected) == (5, 2)
+
+
 def test_missing_tree_is_empty(spark, tmp_path):
     assert read_json_tree(spark, str(tmp_path / "absent")).count() == 0
 
