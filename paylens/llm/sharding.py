@@ -1,13 +1,21 @@
 """Balanced shards that keep linked documents together, by label propagation.
 
-Documents start in a shard by hash. In every round each group of linked documents
-counts where its members lie, and members move to the shard that holds most of
-them, as far as that shard's quota allows. Groups too large for a shard are
-split first. Then documents without links fill the shards up to equal counts.
+Documents start in a shard by hash. Each group of linked documents counts where
+its members lie, and wishes to move to the shard that holds most of them.
+
+1. Large groups are placed first, the largest before the others: in the wished shard or
+   in another one with room. Only a group that no shard has room for is split, over as
+   few shards as possible.
+2. The others move in rounds, as far as the room in each shard allows. Whole groups
+   leave a shard that is still too full, for shards with room.
+3. Documents without links fill the shards up to equal counts.
+
+The number of large groups is bounded by the number of shards, not by the corpus.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +25,8 @@ from paylens.llm import tables
 
 SHARDS = 24
 ROUNDS = 3
+#: Groups above this part of a shard are large.
+LARGE = 1 / 64
 
 
 def _spread(*columns: str | Column) -> Column:
@@ -29,21 +39,81 @@ def _step(position: Column, bounds: list[int]) -> Column:
     return sum(((position >= b).cast("int") for b in bounds), F.lit(0))
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move rows of ``linked`` (with ``unit``, their group, and ``shard``) towards
-    the shard that most of their group is in; about ``quotas[s]`` fit in shard s."""
+def _pieces(units: list[tuple[int, int, int]], room: list[int], homes: bool) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    room, pieces, widest = list(room), [], max(room)
+    shards = range(len(room))
+
+    def put(unit: int, members: int, home: int) -> None:
+        first = 0
+        while first < members:
+            fitting = [s for s in shards if room[s] >= members - first]
+            if not fitting:
+                shard = max(shards, key=room.__getitem__)
+            elif homes and home in fitting:
+                shard = home
+            else:
+                shard = min(fitting, key=room.__getitem__)
+            until = min(members, first + room[shard])
+            pieces.append((unit, first, until, shard))
+            room[shard] -= until - first
+            first = until
+
+    later = []
+    for unit in sorted(units, key=lambda u: (-u[1], u[0])):
+        # Groups larger than any shard take empty ones; others wait until no whole group needs the room.
+        if max(room) >= unit[1] or unit[1] > widest:
+            put(*unit)
+        else:
+            later.append(unit)
+    for unit in later:
+        put(*unit)
+    return pieces, room
+
+
+def settle(units: list[tuple[int, int, int]], room: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """Places for ``units`` (unit, members, wished shard) in shards with ``room``, as pieces
+    (unit, first member, end, shard), and the room left. Wishes are
+    followed unless more groups stay whole without them."""
+    return min((_pieces(units, room, homes) for homes in (True, False)), key=lambda found: len(found[0]))
+
+
+def propagate(units: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Move ``units`` (``unit``, ``members``, ``shard``) out of shards that more members
+    wish to be in than ``room`` allows."""
     for number in range(rounds):
-        votes = linked.groupBy("unit", "shard").count()
-        homes = votes.groupBy("unit").agg(F.max_by("shard", F.struct("count", F.xxhash64("unit", "shard"))).alias("home"), F.sum("count").alias("members"))
-        homes = tables.cut(homes)
-        wished = {r.home: r.n for r in homes.groupBy("home").agg(F.sum("members").alias("n")).collect()}
-        shares = F.array(*[F.lit(min(1.0, quota / max(1, wished.get(s, 0)))) for s, quota in enumerate(quotas)])
+        wished = {r.shard: r.n for r in units.groupBy("shard").agg(F.sum("members").alias("n")).collect()}
+        if all(wished.get(s, 0) <= free for s, free in enumerate(room)):
+            break
+        shares = F.array(*[F.lit(min(1.0, free / max(1, wished.get(s, 0)))) for s, free in enumerate(room)])
         # Whole groups are let in or stay out; those that stay out try another shard in the next round.
-        fits = _spread("unit", F.lit(number)) <= F.get(shares, "home")
-        other = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(len(quotas))).cast("int")
-        moves = homes.select("unit", F.when(fits, F.col("home")).otherwise(other).alias("to"))
-        linked = linked.join(moves, "unit").withColumn("shard", F.col("to")).drop("to")
-    return linked
+        fits = _spread("unit", F.lit(number)) <= F.get(shares, "shard")
+        other = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(len(room))).cast("int")
+        units = tables.cut(units.withColumn("shard", F.when(fits, F.col("shard")).otherwise(other)))
+    return units
+
+
+def _left(room: list[int], placed: DataFrame) -> list[int]:
+    used = {r.shard: r.n for r in placed.groupBy("shard").agg(F.sum("members").alias("n")).collect()}
+    return [free - used.get(s, 0) for s, free in enumerate(room)]
+
+
+def place_small(units: DataFrame, room: list[int]) -> tuple[DataFrame, list[tuple[int, int, int, int]], list[int]]:
+    """Places for many small ``units``: those placed whole, pieces of the few that lay
+    across the end of a shard, and the room left."""
+    units = tables.numbered(propagate(units, room), ["shard"], ["unit"], "begin", "members")
+    stays = F.col("begin") + F.col("members") <= F.get(F.array(*map(F.lit, room)), "shard")
+    units = tables.cut(units.withColumn("stays", stays).drop("begin"))
+    settled, surplus = units.where("stays").drop("stays"), units.where("not stays").drop("stays")
+    room = _left(room, settled)
+    # Units that leave lie end to end along the room of all shards.
+    bounds = list(accumulate(room))[:-1]
+    surplus = tables.numbered(surplus, [], ["unit"], "begin", "members")
+    surplus = surplus.withColumn("shard", _step(F.col("begin"), bounds)).withColumn("last", _step(F.col("begin") + F.col("members") - 1, bounds))
+    surplus = tables.cut(surplus.select("unit", "members", "shard", (F.col("shard") == F.col("last")).alias("whole")))
+    moved = surplus.where("whole").drop("whole")
+    across = [(r.unit, r.members, r.shard) for r in surplus.where("not whole").collect()]
+    pieces, room = settle(across, _left(room, moved))
+    return settled.unionByName(moved).select("unit", "shard"), pieces, room
 
 
 def balanced_shards(items: DataFrame, group: str, shards: int = SHARDS) -> DataFrame:
@@ -53,22 +123,29 @@ def balanced_shards(items: DataFrame, group: str, shards: int = SHARDS) -> DataF
     ``items`` is read several times, so it must be stored or checkpointed, with a ``row``
     that tells rows apart. Null groups link nothing.
     """
-    total = items.count()
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    sizes = items.where(F.col(group).isNotNull()).groupBy(group).agg(F.count("*").alias("_members")).where("_members > 1")
-    parts = F.ceil(F.col("_members") * 4 / max(1, quotas[-1]))
-    at = items.join(sizes, group, "left").withColumn("unit", F.when(F.col("_members").isNotNull(), F.xxhash64(group, F.when(parts > 1, F.pmod(F.xxhash64("row"), parts)))))
-    at = tables.cut(at.drop("_members").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
-
-    linked = tables.numbered(tables.cut(propagate(at.where("unit is not null"), quotas)), ["shard"], ["unit", "row"], "place")
-    quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)
-    linked = tables.cut(linked.withColumn("stays", F.col("place") < quota).drop("place"))
-    settled = linked.where("stays").drop("stays")
-    kept = {r["shard"]: r["count"] for r in settled.groupBy("shard").count().collect()}
-    bounds = list(accumulate(q - kept.get(s, 0) for s, q in enumerate(quotas)))
-    free = tables.cut(at.where("unit is null").unionByName(linked.where("not stays").drop("stays")))
-    free = tables.numbered(free, [], ["row"], "place").withColumn("shard", _step(F.col("place"), bounds[:-1])).drop("place")
-    return tables.numbered(tables.cut(settled.unionByName(free)), ["shard"], ["row"], "slot").drop("unit")
+    spark, total = items.sparkSession, items.count()
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    at = items.withColumn("unit", F.when(F.col(group).isNotNull(), F.xxhash64(group)).otherwise(F.xxhash64("row", F.lit("alone"))))
+    votes = at.groupBy("unit", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).count()
+    home = F.max_by("shard", F.struct("count", F.xxhash64("unit", "shard"))).alias("shard")
+    units = tables.cut(votes.groupBy("unit").agg(F.sum("count").alias("members"), home).where("members > 1"))
+
+    large = F.col("members") > LARGE * room[-1]
+    pieces, room = settle([(r.unit, r.members, r.shard) for r in units.where(large).collect()], room)
+    small, more, room = place_small(units.where(~large), room)
+    pieces += more
+    parts = Counter(unit for unit, *_ in pieces)
+    whole = spark.createDataFrame([(unit, shard) for unit, _, _, shard in pieces if parts[unit] == 1], "unit long, shard int")
+    split = spark.createDataFrame([piece for piece in pieces if parts[piece[0]] > 1], "unit long, first long, until long, shard int")
+
+    # Members of a split group have no shard of their own yet, but -1.
+    marks = split.select("unit", F.lit(-1).alias("shard")).distinct()
+    at = tables.cut(at.join(small.unionByName(whole).unionByName(marks), "unit", "left"))
+    members = tables.numbered(at.where("shard = -1").drop("shard"), ["unit"], ["row"], "place", rows_per_block=min(100_000, total // (4 * shards) + 1))
+    members = members.join(F.broadcast(split), "unit").where("place >= first and place < until").drop("place", "first", "until")
+    free = tables.numbered(at.where("shard is null"), [], ["row"], "place").withColumn("shard", _step(F.col("place"), list(accumulate(room))[:-1])).drop("place")
+    placed = at.where("shard >= 0").unionByName(members).unionByName(free)
+    return tables.numbered(tables.cut(placed), ["shard"], ["row"], "slot").drop("unit")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

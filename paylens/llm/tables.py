@@ -24,8 +24,9 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, rows_per_block: int = 100_000) -> DataFrame:
-    """Number the rows of each key from 0 without gaps.
+def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, size: str | None = None, rows_per_block: int = 100_000) -> DataFrame:
+    """Number the rows of each key from 0 without gaps; with ``size``, a column of
+    whole numbers, sum it up over the rows before instead.
 
     Rows are spread over blocks by a hash of ``order``, counted, and numbered
     within their block, so a key with most of the rows is no single task's work.
@@ -35,6 +36,8 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, rows_p
     blocks = df.count() // rows_per_block + 1
     at = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = at.groupBy(*keys, "_block").count().select(*keys, "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    return at.withColumn("_at", within).join(starts, [*keys, "_block"]).withColumn(name, (F.col("_start") + F.col("_at") - 1).cast("long")).drop("_block", "_at", "_start")
+    amount = F.count("*") if size is None else F.sum(size)
+    starts = at.groupBy(*keys, "_block").agg(amount.alias("_amount")).select(*keys, "_block", F.coalesce(F.sum("_amount").over(before), F.lit(0)).alias("_start"))
+    rows = Window.partitionBy(*keys, "_block").orderBy(*order)
+    within = F.row_number().over(rows) - 1 if size is None else F.sum(size).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
+    return at.withColumn("_at", within).join(starts, [*keys, "_block"]).withColumn(name, (F.col("_start") + F.col("_at")).cast("long")).drop("_block", "_at", "_start")
