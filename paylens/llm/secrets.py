@@ -1,11 +1,15 @@
 """Credentials in texts, by known shapes and by the entropy of random-looking strings.
 
 All of it is column expressions. Known shapes are assignments (``token = ...``), access
-keys (``AKIA...``) and hexadecimal runs. Besides, each run of key characters that mixes
-letters and digits is a candidate: a window of ``WINDOW`` characters slides over it, the
-counts of its characters are updated by the one that enters and the one that leaves,
-and the Shannon entropy follows from these counts. A candidate whose highest entropy reaches
-the threshold of its character class is reported unless the allow-list covers it.
+keys (``AKIA...``) and hexadecimal runs. Besides, each run of key characters with a letter
+is a candidate: a window slides over it, the counts of its characters are updated by the
+one that enters and the one that leaves, and the Shannon entropy follows from these counts.
+A candidate is reported, unless the allow-list covers it, where its highest entropy reaches
+
+* ``CLASS_BITS`` in a window of ``WINDOW`` characters, if it mixes letters and digits, or
+* ``KEY_BITS`` in a window of ``KEY_WINDOW`` characters that does not read like words.
+  Nearly all random strings reach these lower bounds, but so do long words, which
+  are told by their pairs of neighbouring letters.
 """
 
 from __future__ import annotations
@@ -20,18 +24,32 @@ from paylens.llm import tables
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Bits a character that random strings of each class reach within a window and words do not.
 CLASS_BITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.9))
+
+KEY_WINDOW = 16
+#: Bits a character that 99.5 % of random strings of KEY_WINDOW characters of each class reach.
+KEY_BITS = ((r"^([0-9a-f]+|[0-9A-F]+)$", 2.6), (r"^([a-z]+|[A-Z]+)$", 2.9), (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.0), (r"^[A-Za-z]+$", 3.2), (r"", 3.3))
+#: The most frequent pairs of letters in English, German, French and Spanish: four in five pairs of their words, one in five of random letters.
+WORD_PAIRS = (
+    "ab ac ad ag ai al am an ar as at au be bi bl bu ca ce ch ci co ct da de di do ea ec ed ei el em en er es et ex fi fo ge ha he hi ho "
+    "ht ia ib ic id ie if ig il im in io ir is it la le li ll lo ma me mi mo mp na nc nd ne ng ni no ns nt oc od of ol om on op or os ot "
+    "ou pa pe pl po pr pu ra re ri rm ro rr rs rt sa sc se sh si so ss st su ta te th ti to tr ts ue ul um un ur us ut va ve wa wi"
+)
+#: So many of the pairs in a window may be WORD_PAIRS or touch a sign between words.
+MOST_WORD_PAIRS = 6
+
+#: Words with a number behind them.
+NUMBERED_WORDS = r"^[A-Za-z]+([-_/=][A-Za-z]+)*[-_/=]?[0-9]{1,4}$"
 #: Public identifiers and placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy",
-    r"^[A-Za-z]+([-_/=][A-Za-z]+)*[-_/=]?[0-9]{1,4}$",
 )
 
 
@@ -50,14 +68,19 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, empty, place)).otherwise(empty)
 
 
-def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ALPHABET."""
+def highest_entropy(text: Column, window: int = WINDOW, most_word_pairs: int | None = None) -> Column:
+    """The highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ALPHABET;
+    windows with more than ``most_word_pairs`` pairs as in words do not count."""
     weights = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("pairs"), F.lit(0.0).alias("best"))
 
     def weight(count: Column) -> Column:
         return F.element_at(weights, count + 1)
 
+    def word_pair(at: Column) -> Column:
+        pair = F.lower(F.substring(text, at, 2))
+        return F.when(at > 0, (F.instr(F.lit(WORD_PAIRS), pair) > 0) | pair.rlike("[+/_=-]")).otherwise(False).cast("int")
+
     def slide(state: Column, at: Column) -> Column:
         enters = F.instr(F.lit(ALPHABET), F.substring(text, at, 1))
         leaves = F.when(at > window, F.instr(F.lit(ALPHABET), F.substring(text, at - window, 1))).otherwise(0)
@@ -65,15 +88,19 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         more, less = F.element_at(state["counts"], enters), F.element_at(state["counts"], F.greatest(leaves, F.lit(1)))
         change = F.when(enters == leaves, 0.0).otherwise(weight(more + 1) - weight(more) + F.when(leaves > 0, weight(less - 1) - weight(less)).otherwise(0.0))
         total = state["sum"] + change
-        entropy = F.when(at >= window, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
+        pairs, counted = state["pairs"], at >= window
+        if most_word_pairs is not None:
+            pairs = pairs + word_pair(at - 1) - word_pair(at - window)
+            counted &= pairs <= most_word_pairs
+        entropy = F.when(counted, math.log2(window) - total / window).otherwise(0.0)
+        return F.struct(counts.alias("counts"), total.alias("sum"), pairs.alias("pairs"), F.greatest(state["best"], entropy).alias("best"))
 
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda state: state["best"])
 
 
-def _needed_bits(text: Column) -> Column:
-    bits = F.lit(CLASS_BITS[-1][1])
-    for pattern, value in reversed(CLASS_BITS[:-1]):
+def _needed_bits(text: Column, classes: tuple[tuple[str, float], ...]) -> Column:
+    bits = F.lit(classes[-1][1])
+    for pattern, value in reversed(classes[:-1]):
         bits = F.when(text.rlike(pattern), value).otherwise(bits)
     return bits
 
@@ -107,7 +134,8 @@ def secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
         harmless = F.lit(False)
         for pattern in allowed:
             harmless |= m["text"].rlike(pattern)
-        return ~known & ~harmless & (highest_entropy(m["text"]) >= _needed_bits(m["text"]))
+        mixed = m["text"].rlike("[0-9]") & ~m["text"].rlike(NUMBERED_WORDS) & (highest_entropy(m["text"]) >= _needed_bits(m["text"], CLASS_BITS))
+        return ~known & ~harmless & (mixed | (highest_entropy(m["text"], KEY_WINDOW, MOST_WORD_PAIRS) >= _needed_bits(m["text"], KEY_BITS)))
 
     found = found.withColumn("entropy", F.when(F.size("entropy") > 0, F.filter("entropy", random_looking)).otherwise(F.col("entropy")))
     counts = [F.size(name).cast("long").alias(f"n_{name}") for name in KINDS]
