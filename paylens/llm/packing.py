@@ -79,11 +79,12 @@ def token_bytes(texts: list[bytes], path: str) -> list[bytes]:
     The tokenizer lower-cases and never joins across white space, so each distinct
     word is encoded once and remembered; the joined ids equal those of the whole
     text. A word with closing marks is its letters or digits, then the marks.
+    Special markers such as ``<|endoftext|>`` are told by their case, so words with one keep it.
     """
     _tokenizer(path)
     if len(_known) > KNOWN_WORDS:
         _known.clear()
-    words = [t.lower().split() for t in texts]
+    words = [[w if b"<|" in w else w.lower() for w in t.split()] if b"<|" in t else t.lower().split() for t in texts]
     new = set().union(*words).difference(_known)
     parts = {}
     for word in new:
