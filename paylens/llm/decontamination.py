@@ -4,7 +4,8 @@ Spaced seeds find them: each fixed mask hashes only some positions of a run of
 words, so a replaced word under a hole of the mask does not hide the passage. Document
 and benchmark hashes are joined; around each hit the aligned words are compared.
 A document is contaminated where, within ``STRETCH`` aligned words (the whole passage if it
-is shorter), at least 80 % agree.
+is shorter), at least 80 % agree. Passages of five or six words have masks of their own,
+which documents are only searched with where the benchmark has such passages.
 
 Words are runs without white space or ASCII punctuation, A-Z in lower case. A bitmap
 of fixed size over the benchmark's hashes keeps hopeless positions out of the join.
@@ -23,6 +24,9 @@ from pyspark.sql import types as T
 from paylens.llm import hashing, tables
 
 MASKS = ("11111", "1110011", "110111", "111011", "1101011", "11011001")
+#: For passages of SHORT words, where one replaced word leaves no room for MASKS.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+SHORT = (5, 6)
 STRETCH = 15
 PERCENT = 80
 BITMAP_BITS = 22
@@ -32,10 +36,10 @@ WIDTH = 2 * STRETCH - 1
 WORD_BREAKS = hashing.IS_BLANK | np.array([33 <= c < 127 and not chr(c).isalnum() for c in range(256)])
 
 
-def seeds(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def seeds(words: np.ndarray, first: np.ndarray, masks: tuple[str, ...] = MASKS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per mask: the word positions it fits at within one text, and their hashes."""
     text_end = np.repeat(first[1:], np.diff(first))
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         count = len(words) - len(mask) + 1
         if count <= 0:
             continue
@@ -47,9 +51,9 @@ def seeds(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np
         yield at, hashing.mix(out)
 
 
-def _seed_rows(wanted: np.ndarray | None, outside: int):
+def _seed_rows(wanted: np.ndarray | None, outside: int, short: bool):
     """Rows ``id, seed, at, around``: a seed, its word position and the words
-    around it, with ``outside`` for places beyond the text."""
+    around it, with ``outside`` for places beyond the text. ``short``: with SHORT_MASKS too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = np.arange(WIDTH) - (STRETCH - 1)
@@ -57,10 +61,14 @@ def _seed_rows(wanted: np.ndarray | None, outside: int):
             for row, data, offsets in hashing.text_chunks(batch["text"]):
                 words, first = hashing.word_hashes(data, offsets, WORD_BREAKS)
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                for at, hashes in seeds(words, first):
+                found = ((brief, *seed) for brief in (False, True)[: 1 + short] for seed in seeds(words, first, SHORT_MASKS if brief else MASKS))
+                for brief, at, hashes in found:
                     if wanted is not None:
                         hit = wanted[(hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)]
                         at, hashes = at[hit], hashes[hit]
+                    elif brief:
+                        hit = np.isin(np.diff(first)[owner[at]], SHORT)
+                        at, hashes = at[hit], hashes[hit]
                     own = owner[at]
                     place = at[:, None] + around
                     inside = (place >= first[own][:, None]) & (place < first[own + 1][:, None])
@@ -98,15 +106,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words. Repeated rows give one row.
     """
 
-    def rows(df: DataFrame, name: str, wanted: np.ndarray | None, outside: int) -> DataFrame:
+    def rows(df: DataFrame, name: str, wanted: np.ndarray | None, outside: int, short: bool) -> DataFrame:
         kind = df.schema[name].dataType.simpleString()
-        return df.select(F.col(name).alias("id"), "text").mapInArrow(_seed_rows(wanted, outside), f"id {kind}, seed long, at long, n_words long, around binary")
+        return df.select(F.col(name).alias("id"), "text").mapInArrow(_seed_rows(wanted, outside, short), f"id {kind}, seed long, at long, n_words long, around binary")
 
-    items = tables.cut(rows(benchmark, "item_id", None, 1))
-    bits = items.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("bit")).distinct().toPandas()
+    items = tables.cut(rows(benchmark, "item_id", None, 1, True))
+    bits = items.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("bit"), F.col("n_words").isin(*SHORT).alias("short")).distinct().toPandas()
     wanted = np.zeros(1 << BITMAP_BITS, bool)
     wanted[bits.bit] = True
-    hits = rows(docs, "doc_id", wanted, 0).select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at"), F.col("around").alias("doc_around"))
+    hits = rows(docs, "doc_id", wanted, 0, bool(bits.short.any())).select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at"), F.col("around").alias("doc_around"))
     items = items.select(F.col("id").alias("item_id"), "seed", "at", "around", F.least("n_words", F.lit(STRETCH)).cast("int").alias("compared_words"))
     found = hits.join(items, "seed").withColumn("equal_words", _agreement("doc_around", "around")).where(f"100 * equal_words >= {PERCENT} * compared_words")
     best = F.max(F.struct("equal_words", (F.col("at") - F.col("doc_at")).alias("back"), "compared_words")).alias("best")
