@@ -41,3 +41,15 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, size:
     rows = Window.partitionBy(*keys, "_block").orderBy(*order)
     within = F.row_number().over(rows) - 1 if size is None else F.sum(size).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
     return at.withColumn("_at", within).join(starts, [*keys, "_block"]).withColumn(name, (F.col("_start") + F.col("_at")).cast("long")).drop("_block", "_at", "_start")
+
+
+def look_up(df: DataFrame, values: DataFrame, key: str, rows: str, share: float = 0.001) -> DataFrame:
+    """``df`` with the columns of ``values``, which has each ``key`` of ``df`` once and in
+    ``rows`` how many rows of ``df`` have it.
+
+    Keys with more than ``share`` of all rows, of which there are ``1 / share`` at most, are
+    broadcast, so a frequent key is no single task's work; the others are joined by a shuffle.
+    """
+    least = df.count() * share
+    frequent, others = F.broadcast(values.where(F.col(rows) > least).drop(rows)), values.where(F.col(rows) <= least).drop(rows)
+    return df.join(frequent, key).unionByName(df.join(frequent.select(key), key, "left_anti").join(others, key))
