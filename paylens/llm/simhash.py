@@ -72,7 +72,7 @@ def links_within(prints: np.ndarray, distance: int = DISTANCE) -> tuple[np.ndarr
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= distance
+            near = np.bitwise_count((left ^ at).view(np.uint64)) <= distance
             if near.any():
                 found, left = left[near], left[~near]
                 a.append(np.full(len(found), at))
