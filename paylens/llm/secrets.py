@@ -15,6 +15,7 @@ A candidate is reported, unless the allow-list covers it, where its highest entr
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
+SPANS = "array<struct<start:int,end:int,text:string>>"
+LOT = 128
 
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -45,7 +48,7 @@ WORD_PAIRS = (
 MOST_WORD_PAIRS = 6
 
 #: Words with a number behind them.
-NUMBERED_WORDS = r"^[A-Za-z]+([-_/=][A-Za-z]+)*[-_/=]?[0-9]{1,4}$"
+NUMBERED_WORDS = r"^[A-Za-z]+(?:[-_/=][A-Za-z]+)*+[-_/=]?[0-9]{1,4}$"
 #: Public identifiers and placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -53,49 +56,96 @@ ALLOWED = (
 )
 
 
+def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """The arrays that ``step`` makes of what is carried along and each item, joined; ``kind`` is their
+    type. ``step`` also gives what to carry on. Lots of items are joined first, so that long lists take time in proportion."""
+    empty = F.array().cast(kind)
+
+    def within(state: Column, item: Column) -> Column:
+        carried, made = step(state["carried"], item)
+        return F.struct(carried.alias("carried"), F.concat(state["made"], made).alias("made"))
+
+    def over(state: Column, lot: Column) -> Column:
+        first = F.struct(state["carried"].alias("carried"), empty.alias("made"))
+        return F.aggregate(lot, first, within, lambda own: F.struct(own["carried"].alias("carried"), F.array_append(state["lots"], own["made"]).alias("lots")))
+
+    def in_lots(whole: Column) -> Column:
+        lots = F.transform(F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / LOT).cast("int")), lambda i: F.slice(whole, i * LOT + 1, LOT))
+        return F.aggregate(lots, F.struct(start.alias("carried"), F.array().cast(f"array<{kind}>").alias("lots")), over, lambda state: F.flatten(state["lots"]))
+
+    # An array of one binds the items, which are otherwise computed again for each lot.
+    return F.when(F.size(items) > 0, F.get(F.transform(F.array(items), in_lots), 0)).otherwise(empty)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, text>>`` of the leftmost matches that do not overlap,
     in code points: the text between them and their own lengths add up to their places."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,text:string>>")
 
-    def place(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(pair["text"])).alias("end"), pair["text"].alias("text"))))
+    def place(end: Column, pair: Column) -> tuple[Column, Column]:
+        start = end + F.length(pair["gap"])
+        return start + F.length(pair["text"]), F.array(F.struct(start.alias("start"), (start + F.length(pair["text"])).alias("end"), pair["text"].alias("text")))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, own: F.struct(gap.alias("gap"), own.alias("text")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, empty, place)).otherwise(empty)
+    return F.when(text.rlike(pattern), running(pairs, F.lit(0), place, SPANS)).otherwise(F.array().cast(SPANS))
 
 
-def highest_entropy(text: Column, window: int = WINDOW, most_word_pairs: int | None = None) -> Column:
+def highest_entropy(text: Column, window: int = WINDOW, most_word_pairs: int | None = None, enough: Column | float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ALPHABET;
-    windows with more than ``most_word_pairs`` pairs as in words do not count."""
+    windows with more than ``most_word_pairs`` pairs as in words do not count. Once ``enough`` is reached, the rest is skipped."""
+    # Counts of up to 31 take 5 bits, so twelve characters of the alphabet share a number.
     weights = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("pairs"), F.lit(0.0).alias("best"))
-
-    def weight(count: Column) -> Column:
-        return F.element_at(weights, count + 1)
-
-    def word_pair(at: Column) -> Column:
-        pair = F.lower(F.substring(text, at, 2))
-        return F.when(at > 0, (F.instr(F.lit(WORD_PAIRS), pair) > 0) | pair.rlike("[+/_=-]")).otherwise(False).cast("int")
-
-    def slide(state: Column, at: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(text, at, 1))
-        leaves = F.when(at > window, F.instr(F.lit(ALPHABET), F.substring(text, at - window, 1))).otherwise(0)
-        counts = F.transform(state["counts"], lambda n, i: n + (i + 1 == enters).cast("int") - (i + 1 == leaves).cast("int"))
-        more, less = F.element_at(state["counts"], enters), F.element_at(state["counts"], F.greatest(leaves, F.lit(1)))
-        change = F.when(enters == leaves, 0.0).otherwise(weight(more + 1) - weight(more) + F.when(leaves > 0, weight(less - 1) - weight(less)).otherwise(0.0))
-        total = state["sum"] + change
-        pairs, counted = state["pairs"], at >= window
+    places = F.array(*[F.struct(F.lit(i // 12).alias("cell"), F.lit(5 * (i % 12)).alias("shift"), F.lit(1 << 5 * (i % 12)).cast("long").alias("one")) for i in range(len(ALPHABET))])
+    cells = F.array_repeat(F.lit(0).cast("long"), -(-len(ALPHABET) // 12))
+    start = F.struct(cells.alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("pairs"), F.lit(0).alias("seen"), F.lit(0.0).alias("best"), (enough if isinstance(enough, Column) else F.lit(enough)).alias("enough"))
+    # The text is cut into characters once; what leaves a window is the same list, further on.
+    signs = F.split(text, "")
+    codes = F.transform(signs, lambda c: F.element_at(places, F.instr(F.lit(ALPHABET), c)))
+
+    def later(values: Column, places: int, filler: Column) -> Column:
+        return F.slice(F.concat(F.array_repeat(filler, places), values), 1, F.size(values))
+
+    def count(state: Column, code: Column) -> Column:
+        return F.call_function("shiftright", F.get(state["counts"], code["cell"]), code["shift"]).bitwiseAND(F.lit(31)).cast("int")
+
+    def rise(count: Column) -> Column:
+        return F.element_at(weights, count + 2) - F.element_at(weights, count + 1)
+
+    def word_pair(first: Column, second: Column) -> Column:
+        return F.coalesce(F.lower(F.concat(first, second)).isin(WORD_PAIRS.split()) | first.isin(*"+/_=-") | second.isin(*"+/_=-"), F.lit(False)).cast("int")
+
+    columns = [codes, later(codes, window, F.lit(None))]
+    if most_word_pairs is not None:
+        pairs = F.zip_with(signs, F.slice(signs, 2, F.length(text)), word_pair)
+        columns += [later(pairs, 1, F.lit(0)), later(pairs, window, F.lit(0))]
+
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves, seen = step["0"], step["1"], state["seen"] + 1
+        counts = F.transform(state["counts"], lambda n, i: n + F.when(i == enters["cell"], enters["one"]).otherwise(0) - F.when(i == leaves["cell"], leaves["one"]).otherwise(0))
+        change = rise(count(state, enters)) - F.when(leaves.isNotNull(), rise(count(state, leaves) - 1)).otherwise(0.0)
+        total, pairs, counted = state["sum"] + F.when(enters["one"].eqNullSafe(leaves["one"]) & (enters["cell"] == leaves["cell"]), 0.0).otherwise(change), state["pairs"], seen >= window
         if most_word_pairs is not None:
-            pairs = pairs + word_pair(at - 1) - word_pair(at - window)
+            pairs = pairs + step["2"] - step["3"]
             counted &= pairs <= most_word_pairs
         entropy = F.when(counted, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), pairs.alias("pairs"), F.greatest(state["best"], entropy).alias("best"))
+        moved = F.struct(counts.alias("counts"), total.alias("sum"), pairs.alias("pairs"), seen.alias("seen"), F.greatest(state["best"], entropy).alias("best"), state["enough"].alias("enough"))
+        return F.when(state["best"] >= state["enough"], state).otherwise(moved)
+
+    return F.aggregate(F.arrays_zip(*columns), start, slide, lambda state: state["best"])
+
+
+def outside(candidates: Column, known: list[Column]) -> Column:
+    """The ``candidates`` that do not lie within one of the ``known`` spans."""
+
+    def ranked(found: Column, late: bool) -> Column:
+        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(late).alias("late"), m["end"].alias("end"), m["text"].alias("text")))
+
+    def sift(reach: Column, m: Column) -> tuple[Column, Column]:
+        free = m["late"] & (m["end"] > reach)
+        return F.when(m["late"], reach).otherwise(F.greatest(reach, m["end"])), F.when(free, F.array(F.struct(m["start"], m["end"], m["text"]))).otherwise(F.array().cast(SPANS))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda state: state["best"])
+    return running(F.array_sort(F.concat(*[ranked(k, False) for k in known], ranked(candidates, True))), F.lit(0), sift, SPANS)
 
 
 def _needed_bits(text: Column, classes: tuple[tuple[str, float], ...]) -> Column:
@@ -130,14 +180,14 @@ def secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     base = [(k, F.col(name)) for k, name in enumerate(KINDS[:3])]
 
     def random_looking(m: Column) -> Column:
-        known = F.exists(F.concat(*[c for _, c in base]), lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))
         harmless = F.lit(False)
         for pattern in allowed:
             harmless |= m["text"].rlike(pattern)
-        mixed = m["text"].rlike("[0-9]") & ~m["text"].rlike(NUMBERED_WORDS) & (highest_entropy(m["text"]) >= _needed_bits(m["text"], CLASS_BITS))
-        return ~known & ~harmless & (mixed | (highest_entropy(m["text"], KEY_WINDOW, MOST_WORD_PAIRS) >= _needed_bits(m["text"], KEY_BITS)))
+        bits, key_bits = _needed_bits(m["text"], CLASS_BITS), _needed_bits(m["text"], KEY_BITS)
+        mixed = m["text"].rlike("[0-9]") & ~m["text"].rlike(NUMBERED_WORDS) & (highest_entropy(m["text"], enough=bits) >= bits)
+        return ~harmless & (mixed | (highest_entropy(m["text"], KEY_WINDOW, MOST_WORD_PAIRS, key_bits) >= key_bits))
 
-    found = found.withColumn("entropy", F.when(F.size("entropy") > 0, F.filter("entropy", random_looking)).otherwise(F.col("entropy")))
+    found = found.withColumn("entropy", F.when(F.size("entropy") > 0, F.filter(outside(F.col("entropy"), [c for _, c in base]), random_looking)).otherwise(F.col("entropy")))
     counts = [F.size(name).cast("long").alias(f"n_{name}") for name in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed([*base, (3, F.col("entropy"))]).alias("spans"))
 
