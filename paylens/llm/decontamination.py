@@ -17,9 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paylens.llm import hashing, tables
 
@@ -78,22 +77,23 @@ def _seed_rows(wanted: np.ndarray | None, outside: int, short: bool):
                         "seed": hashes.view(np.int64),
                         "at": at - first[own],
                         "n_words": np.diff(first)[own],
-                        "around": pa.array([x.tobytes() for x in near], pa.binary()),
+                        "around": pa.array(list(near.view(np.int64)), pa.list_(pa.int64())),
                     })
 
     return run
 
 
-def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The most equal words within STRETCH places, for each pair of aligned rows."""
-    sums = np.cumsum(np.pad(a == b, ((0, 0), (1, 0))), axis=1)
-    return (sums[:, STRETCH:] - sums[:, :-STRETCH]).max(axis=1)
+def agreement(a: Column, b: Column) -> Column:
+    """The most equal words within STRETCH places of two aligned arrays of WIDTH words."""
+    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    # Each step of the sliding sum has the place that enters and the one that leaves.
+    steps = F.zip_with(equal, F.slice(F.concat(F.array_repeat(F.lit(0), STRETCH), equal), 1, WIDTH), lambda enters, leaves: enters - leaves)
 
+    def slide(state: Column, step: Column) -> Column:
+        total = state["sum"] + step
+        return F.struct(total.alias("sum"), F.greatest(state["most"], total).alias("most"))
 
-@F.arrow_udf(T.IntegerType())
-def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, WIDTH) for x in (a, b)]
-    return pa.array(agreement(*rows), pa.int32())
+    return F.aggregate(steps, F.struct(F.lit(0).alias("sum"), F.lit(0).alias("most")), slide, lambda state: state["most"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def rows(df: DataFrame, name: str, wanted: np.ndarray | None, outside: int, short: bool) -> DataFrame:
         kind = df.schema[name].dataType.simpleString()
-        return df.select(F.col(name).alias("id"), "text").mapInArrow(_seed_rows(wanted, outside, short), f"id {kind}, seed long, at long, n_words long, around binary")
+        return df.select(F.col(name).alias("id"), "text").mapInArrow(_seed_rows(wanted, outside, short), f"id {kind}, seed long, at long, n_words long, around array<long>")
 
     items = tables.cut(rows(benchmark, "item_id", None, 1, True))
     bits = items.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("bit"), F.col("n_words").isin(*SHORT).alias("short")).distinct().toPandas()
@@ -116,7 +116,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted[bits.bit] = True
     hits = rows(docs, "doc_id", wanted, 0, bool(bits.short.any())).select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at"), F.col("around").alias("doc_around"))
     items = items.select(F.col("id").alias("item_id"), "seed", "at", "around", F.least("n_words", F.lit(STRETCH)).cast("int").alias("compared_words"))
-    found = hits.join(items, "seed").withColumn("equal_words", _agreement("doc_around", "around")).where(f"100 * equal_words >= {PERCENT} * compared_words")
+    found = hits.join(items, "seed").withColumn("equal_words", agreement(F.col("doc_around"), F.col("around"))).where(f"100 * equal_words >= {PERCENT} * compared_words")
     best = F.max(F.struct("equal_words", (F.col("at") - F.col("doc_at")).alias("back"), "compared_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), "best.equal_words", "best.compared_words")
 
