@@ -7,66 +7,100 @@ the root, ``received_at`` the file's modification time and ``file_id`` a hash
 of the path.  Everything that loads the log (current files, validity,
 quarantine, flattening, full load, upserts) then works on a tree unchanged.
 
-Listing is recursive and done once for the whole root (much faster than one
-glob per folder level); only ``*.json`` names are kept, and the loaders keep
-only files at exactly the document depth.  Spark skips names starting with
-``_`` or ``.``.  A zero-byte file yields no row there, so it is added from the
-listing with an empty body and the epoch as its time, and is then reported as
-``empty``.  A missing root gives an empty log and a warning.
+Listing is recursive and done once for the whole root.  Spark's file sources skip
+files and folders whose names start with ``_`` or ``.``: such folders are looked
+up and listed besides, and such files get copies with other names, which are read
+in their place.  Zero-byte files yield no row either; they are added from the
+listing with an empty body and the epoch as their time, and are then reported as
+``empty``.  A missing root or dataset folder is reported
+and the others are read.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.schemas import FEED_SCHEMA
-from paylens.session import hadoop_fs
+from paylens.schemas import DATASET_OF_TABLE, FEED_SCHEMA
+from paylens.session import hadoop_fs, path_exists, run_folder
 
 log = logging.getLogger(__name__)
 
+#: Year folders with a skipped name somewhere below their dataset.
+HIDDEN_FOLDERS = ("country/[_.]*/state/*/*", "country/*/state/[_.]*/*", "country/*/state/*/[_.]*")
+HIDDEN_FILES = "country/*/state/*/*/[_.]*.json"
+
+
+def _binary_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(paths)
+    )
+
+
+def _matching(spark: SparkSession, patterns: list[str]) -> list:
+    """What the file system has under any of the patterns, each once."""
+    found = {}
+    for pattern in patterns:
+        fs, path = hadoop_fs(spark, pattern)
+        found.update((status.getPath().toString(), status) for status in fs.globStatus(path) or [])
+    return [found[name] for name in sorted(found)]
+
+
+def _copy_hidden(spark: SparkSession, patterns: list[str], folder: str) -> list[tuple[str, str]]:
+    """Copy files whose names start with ``_`` or ``.`` to ``folder`` under numbers
+    for names; returns pairs of copy and original path."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    copied = []
+    for status in _matching(spark, patterns):
+        if status.isFile():
+            source, (target, copy) = status.getPath(), hadoop_fs(spark, f"{folder}/{len(copied)}.json")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(source.getFileSystem(conf), source, target, copy, False, conf)
+            copied.append((copy.getName(), source.toUri().getPath()))
+    return copied
+
 
 def read_json_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.json`` file below ``root`` as ``file_id, path, received_at,
     body``."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json")
-            .load(root)
-        )
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    fs, jroot = hadoop_fs(spark, root)
+    if not fs.exists(jroot):
         log.warning("JSON tree not found, reading nothing: %s", root)
         return spark.createDataFrame([], FEED_SCHEMA)
-    fs, jroot = hadoop_fs(spark, root)
+    datasets = []
+    for dataset in sorted(set(DATASET_OF_TABLE.values())):
+        if path_exists(spark, f"{root.rstrip('/')}/{dataset}"):
+            datasets.append(f"{root.rstrip('/')}/{dataset}")
+        else:
+            log.warning("no folder of dataset %s in %s; reading the others", dataset, root)
+
+    hidden = _matching(spark, [f"{d}/{pattern}" for d in datasets for pattern in HIDDEN_FOLDERS])
+    # Spark reads paths as patterns, so their special signs are escaped.
+    folders = [re.sub(r"([\\{}\[\]*?])", r"\\\1", status.getPath().toString()) for status in hidden if status.isDirectory()]
+    skip = len(fs.makeQualified(jroot).toUri().getPath().rstrip("/")) + 1
     prefix = fs.makeQualified(jroot).toString().rstrip("/") + "/"
-    relative = F.when(
-        F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)
-    )
-    found = files.select(
-        F.xxhash64("path").alias("file_id"),
-        relative.alias("path"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("body"),
-    ).where(F.col("path").isNotNull())
+    files = _binary_files(spark, [root, *folders])
+    columns = F.col("modificationTime").alias("received_at"), F.col("content").alias("body")
+    found = files.select(F.substring("path", len(prefix) + 1, 1 << 30).alias("path"), *columns)
     # The listing has URLs; the source's own paths are not encoded.
-    skip = len(fs.makeQualified(jroot).toUri().getPath().rstrip("/")) + 1
-    listed = [(unquote(urlsplit(url).path)[skip:],) for url in files.inputFiles()]
+    listed = [unquote(urlsplit(url).path)[skip:] for url in files.inputFiles()]
+
+    folder = run_folder(spark, "hidden-files")
+    copied = _copy_hidden(spark, [f"{d}/{HIDDEN_FILES}" for d in datasets], folder)
+    if copied:
+        names = spark.createDataFrame([(copy, path[skip:]) for copy, path in copied], "copy string, original string")
+        copies = _binary_files(spark, [folder]).withColumn("copy", F.element_at(F.split("path", "/"), -1))
+        found = found.unionByName(copies.join(names, "copy").select(F.col("original").alias("path"), *columns))
+        listed += [path[skip:] for _, path in copied]
     empty = (
-        spark.createDataFrame(listed, "path string")
+        spark.createDataFrame([(path,) for path in listed], "path string")
         .join(found.select("path"), "path", "left_anti")
-        .select(
-            F.xxhash64(F.concat(F.lit(prefix), "path")).alias("file_id"),
-            "path",
-            F.timestamp_seconds(F.lit(0)).alias("received_at"),
-            F.lit(b"").alias("body"),
-        )
+        .select("path", F.timestamp_seconds(F.lit(0)).alias("received_at"), F.lit(b"").alias("body"))
     )
-    return found.unionByName(empty)
+    return found.unionByName(empty).select(F.xxhash64("path").alias("file_id"), "path", "received_at", "body")

@@ -124,3 +124,21 @@ def test_registered_dataset_loads_from_tree(spark, tree, tmp_path):
             d.clear()
             d.update(copy)
         schemas.TABLES[:] = saved_tables
+
+
+def test_names_that_file_sources_skip(spark, tmp_path, caplog):
+    root = str(tmp_path / "published")
+    base = "aggregated/transaction/country/mainland/state"
+    names = ["_x/2020/1", ".x/2020/1", "y/2020/_1", "y/2020/.1", "50%/2020/1", "50%25/2020/1", "a+b/_2020/1", "z é/2020/1"]
+    for n, name in enumerate(names):
+        _put(root, f"{base}/{name}.json", AGG % (n, "1.0"))
+    for name in ["empty/2020/1", "empty/2020/_2"]:
+        _put(root, f"{base}/{name}.json", "")
+    report = {r.table_name: r for r in load_tree(spark, root, str(tmp_path / "out")).collect()}
+    own = report["agg_transaction"]
+    assert (own.files_read, own.files_rejected, own.rows_written) == (10, 2, 8)
+    got = {(r.state, r.quarter, r["count"]) for r in read_table(spark, str(tmp_path / "out"), "agg_transaction").collect()}
+    assert got == {(name.split("/")[0], name.split("/")[2], n) for n, name in enumerate(names)}
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert {(r.path, r.reason) for r in rejected} == {(f"{base}/empty/2020/{q}.json", "empty") for q in ("1", "_2")}
+    assert "map/user/hover" in caplog.text and "aggregated/transaction in" not in caplog.text
