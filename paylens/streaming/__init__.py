@@ -1,9 +1,10 @@
-"""Incremental maintenance of the flat tables from the delivery log, as a
-Structured Streaming query or as resumable batch runs."""
+"""Incremental maintenance of the flat tables from the delivery log by
+Structured Streaming."""
 
-from paylens.streaming.maintainer import FeedTableMaintainer
 from paylens.streaming.jobs import (
     feed_stream,
+    maintained_table,
+    maintained_totals,
     resume_feed_ingest,
     run_feed_stream,
     stream_map_transaction,
@@ -11,8 +12,9 @@ from paylens.streaming.jobs import (
 )
 
 __all__ = [
-    "FeedTableMaintainer",
     "feed_stream",
+    "maintained_table",
+    "maintained_totals",
     "resume_feed_ingest",
     "run_feed_stream",
     "stream_map_transaction",

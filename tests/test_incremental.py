@@ -1,16 +1,17 @@
 """Streaming and resumable maintenance end equal to one full load."""
 
 import os
+import shutil
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paylens.plans.ingest import flatten_table
 from paylens.schemas import TABLES
 from paylens.sources.feed import current_files, read_feed
-from paylens.streaming import FeedTableMaintainer, run_feed_stream
-from paylens.streaming.jobs import quarterly_totals
+from paylens.streaming import maintained_table, maintained_totals, resume_feed_ingest, run_feed_stream, stream_map_transaction
 
 
 def _bag(df):
@@ -24,8 +25,9 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def split_log(folder, tmp_path_factory):
-    """The odd delivery log cut into five files by arrival order, so the
-    stream sees several micro-batches; the last file repeats some lines."""
+    """The odd delivery log cut into five files, each with deliveries of all
+    times, so restated files arrive before and after the ones they replace; the last
+    file repeats some lines."""
     pdf = pd.read_parquet(os.path.join(folder, "feed_files.parquet")).sort_values(
         ["received_at", "file_id"]
     )
@@ -37,103 +39,89 @@ def split_log(folder, tmp_path_factory):
     return str(out)
 
 
-def test_stream_in_batches_equals_full_load(spark, folder, split_log, tmp_path):
+def commits(state, stream):
+    return sorted(f for f in os.listdir(f"{state}/checkpoints/{stream}/commits") if not f.startswith("."))
+
+
+def test_stream_in_batches_equals_full_load(spark, folder, split_log, scratch):
     tables = ["map_transaction", "agg_transaction", "map_user", "top_transaction"]
-    m = FeedTableMaintainer(spark, str(tmp_path / "state"), tables, derive=quarterly_totals)
-    run_feed_stream(spark, split_log, m, max_files_per_batch=1)
-    assert m.committed_versions() == [0, 1, 2, 3, 4]
+    run_feed_stream(spark, split_log, scratch, tables, max_files_per_batch=1)
+    assert len(commits(scratch, "documents")) == 5
     full = current_files(read_feed(spark, folder))
     for t in tables:
-        assert _bag(m.table(t)) == _bag(flatten_table(full, t)), t
-    totals = spark.read.parquet(m.output_path("totals"))
-    exp = flatten_table(full, "agg_transaction").groupBy("year", "quarter").agg(
-        F.sum("amount").alias("amount"), F.sum("count").alias("count")
-    )
-    got = totals.select("year", "quarter", "amount", "count")
-    assert _bag(got.select("year", "quarter")) == _bag(exp.select("year", "quarter"))
-    g = {(r[0], r[1]): r for r in got.collect()}
-    files = {
-        (r.year, r.quarter): r.n
-        for r in full.where(F.col("valid") & (F.col("dataset") == "aggregated/transaction"))
-        .groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    for r in totals.collect():
-        assert r.files == files.get((r.year, r.quarter), 0)
-    for r in exp.collect():
-        a = g[(r[0], r[1])]
-        assert a[3] == r[3]
-        assert (a[2] is None and r[2] is None) or abs(a[2] - r[2]) <= 1e-6 * abs(r[2])
-
-
-def test_restart_reads_nothing_new(spark, split_log, tmp_path):
-    m = FeedTableMaintainer(spark, str(tmp_path / "state"), ["agg_user"])
-    run_feed_stream(spark, split_log, m, max_files_per_batch=2)
-    before = m.committed_versions()
-    run_feed_stream(spark, split_log, m, max_files_per_batch=2)
-    assert m.committed_versions() == before
-
-
-def test_batches_in_any_order_and_replays(spark, folder, tmp_path):
-    feed = read_feed(spark, folder)
-    a, b = feed.where(F.col("file_id") % 2 == 0), feed.where(F.col("file_id") % 2 == 1)
-    m = FeedTableMaintainer(spark, str(tmp_path / "state"), ["map_insurance"])
-    assert m.apply(b, 0)
-    assert not m.apply(b, 0)
-    assert m.apply(a, 1)
-    assert m.apply(a, 2)
-    full = flatten_table(current_files(feed), "map_insurance")
-    assert _bag(m.table("map_insurance")) == _bag(full)
-
-
-def test_uncommitted_version_is_invisible(spark, folder, tmp_path):
-    feed = read_feed(spark, folder)
-    m = FeedTableMaintainer(spark, str(tmp_path / "state"), ["agg_insurance"])
-    m.apply(feed.where(F.col("received_at") < "2022-01-01"), 0)
-    committed = _bag(m.table("agg_insurance"))
-    # A later run that dies before its commit marker leaves files behind.
-    m.derive = lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
-    with pytest.raises(RuntimeError):
-        m.apply(feed, 1)
-    assert m.committed_versions() == [0]
-    assert _bag(m.table("agg_insurance")) == committed
-    m.derive = None
-    assert m.apply(feed, 1)
-    assert _bag(m.table("agg_insurance")) == _bag(flatten_table(current_files(feed), "agg_insurance"))
-
-
-def test_resume_job_counts_all_tables(spark, folder, tmp_path):
-    from paylens.streaming import resume_feed_ingest
-
-    state = str(tmp_path / "resume")
-    first = dict(resume_feed_ingest(spark, folder, state).collect())
-    again = dict(resume_feed_ingest(spark, folder, state).collect())
+        assert _bag(maintained_table(spark, scratch, t)) == _bag(flatten_table(full, t)), t
+
+    rows = flatten_table(full, "agg_transaction").toPandas()
+    sums = rows.groupby(["year", "quarter"], dropna=False)[["amount", "count"]].sum(min_count=1)
+    valid = full.where(F.col("valid") & (F.col("dataset") == "aggregated/transaction")).select("year", "quarter").toPandas()
+    files = valid.groupby(["year", "quarter"], dropna=False).size()
+    got = maintained_totals(spark, scratch).toPandas().set_index(["year", "quarter"])
+    assert sorted(got.index) == sorted(sums.index)
+    for period, r in got.iterrows():
+        assert r["files"] == files[period]
+        assert r["count"] == sums.loc[period, "count"]
+        assert r["amount"] == pytest.approx(sums.loc[period, "amount"], nan_ok=True)
+
+
+def test_restart_reads_nothing_new(spark, split_log, scratch):
+    run_feed_stream(spark, split_log, scratch, ["agg_user"], max_files_per_batch=2)
+    before, rows = commits(scratch, "documents"), _bag(maintained_table(spark, scratch, "agg_user"))
+    run_feed_stream(spark, split_log, scratch, ["agg_user"], max_files_per_batch=2)
+    assert (commits(scratch, "documents"), _bag(maintained_table(spark, scratch, "agg_user"))) == (before, rows)
+
+
+def test_stopped_run_shows_whole_batches_and_resumes(spark, folder, split_log, tmp_path):
+    log, state = tmp_path / "log", str(tmp_path / "state")
+    log.mkdir()
+    parts = sorted(os.listdir(split_log))
+    for at, name in enumerate(parts):
+        shutil.copy(f"{split_log}/{name}", log / name)
+        os.utime(log / name, (1_700_000_000 + at, 1_700_000_000 + at))
+    run_feed_stream(spark, str(log), state, ["map_insurance"])
+    loaded = _bag(maintained_table(spark, state, "map_insurance"))
+    assert loaded == _bag(flatten_table(current_files(read_feed(spark, folder)), "map_insurance"))
+
+    # A log file that is cut short stops the run; made up for the test.
+    shutil.copy(log / parts[0], log / "feed_files-005.parquet")
+    whole = (log / parts[0]).read_bytes()
+    (log / "feed_files-006.parquet").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(StreamingQueryException):
+        run_feed_stream(spark, str(log), state, ["map_insurance"])
+    assert _bag(maintained_table(spark, state, "map_insurance")) == loaded
+    (log / "feed_files-006.parquet").write_bytes(whole)
+    run_feed_stream(spark, str(log), state, ["map_insurance"])
+    assert _bag(maintained_table(spark, state, "map_insurance")) == loaded
+
+
+def test_late_and_damaged_deliveries_replace_rows(spark, scratch):
+    path = "aggregated/transaction/country/mainland/state/{}/2020/1.json"
+    body = '{{"data":{{"transactionData":[{{"name":"Bills","paymentInstruments":[{{"count":{},"amount":1.0}}]}}]}}}}'
+
+    def deliver(file_id, state, text, day):
+        row = pd.DataFrame({"file_id": [file_id], "path": [path.format(state)], "received_at": [pd.Timestamp(2024, 5, day)], "body": [text.encode()]})
+        row.astype({"received_at": "datetime64[us]"}).to_parquet(f"{scratch}/feed_files-{file_id}.parquet", index=False)
+        run_feed_stream(spark, scratch, f"{scratch}/state", ["agg_transaction"])
+        return {r.state: r["count"] for r in maintained_table(spark, f"{scratch}/state", "agg_transaction").collect()}
+
+    assert deliver(1, "a", body.format(1), 10) == {"a": 1}
+    assert deliver(2, "b", body.format(2), 10) == {"a": 1, "b": 2}
+    assert deliver(3, "a", body.format(3), 9) == {"a": 1, "b": 2}  # arrives late, superseded before
+    assert deliver(4, "a", body.format(4), 10) == {"a": 4, "b": 2}  # same time, larger file id
+    assert deliver(5, "b", "{", 11) == {"a": 4}
+    assert deliver(6, "a", "{}", 11) == {}
+    assert maintained_totals(spark, f"{scratch}/state").count() == 0
+
+
+def test_resume_job_counts_all_tables(spark, folder, scratch):
+    first = dict(resume_feed_ingest(spark, folder, scratch).collect())
+    again = dict(resume_feed_ingest(spark, folder, scratch).collect())
     assert first == again
     full = current_files(read_feed(spark, folder))
     for t in TABLES:
         assert first[t] == flatten_table(full, t).count(), t
 
 
-def test_batch_rewrites_only_its_periods(spark, folder, tmp_path):
-    feed = read_feed(spark, folder)
-    m = FeedTableMaintainer(spark, str(tmp_path / "state"), ["map_transaction"])
-    m.apply(feed, 0)
-    one = (
-        feed.where(F.col("path").startswith("map/transaction/hover/"))
-        .where(F.col("path").endswith("/2021/2.json"))
-        .limit(1)
-        .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 3650 DAYS"))
-        .withColumn("file_id", F.col("file_id") + 1)
-    )
-    assert m.apply(one, 1)
-    written = os.listdir(str(tmp_path / "state" / "v=1" / "tables" / "map_transaction"))
-    assert len([d for d in written if d.startswith("__p=")]) <= 1
-    expected = flatten_table(current_files(feed.unionByName(one)), "map_transaction")
-    assert _bag(m.table("map_transaction")) == _bag(expected)
-
-
 def test_stream_reads_log_folder_of_parts(spark, folder, tmp_path):
-    from paylens.streaming import stream_map_transaction
-
     log_dir = tmp_path / "tables"
     read_feed(spark, folder).repartition(3).write.parquet(str(log_dir / "feed_files.parquet"))
     got = stream_map_transaction(spark, str(log_dir))
