@@ -1,14 +1,15 @@
 """Balanced shards that keep linked documents together, by label propagation.
 
-Documents start in a shard by hash. Each group of linked documents counts where
-its members lie, and wishes to move to the shard that holds most of them.
+Linked documents start spread over all shards. In each round every document is joined
+with the shards of its neighbours and moves to the one that holds most of them, as far as the
+quotas of the shards allow. Each move saves cut links, and none adds any.
 
-1. Large groups are placed first, the largest before the others: in the wished shard or
-   in another one with room. Only a group that no shard has room for is split, over as
-   few shards as possible.
-2. The others move in rounds, as far as the room in each shard allows. Whole groups
-   leave a shard that is still too full, for shards with room.
-3. Documents without links fill the shards up to equal counts.
+1. Large groups are placed first, the largest before the others. Only a group that no
+   shard has room for is split, over as few shards as possible.
+2. The others propagate. Members of a group that lie in the same shard move together, so the
+   rounds work on one row per group and shard, however many members it has.
+3. Groups that a full shard still cannot hold leave it whole, for shards with room.
+4. Documents without links fill the shards up to equal counts.
 
 The number of large groups is bounded by the number of shards, not by the corpus.
 """
@@ -18,13 +19,15 @@ from __future__ import annotations
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm import tables
 
 SHARDS = 24
-ROUNDS = 3
+#: Rounds end earlier when no document wishes to move.
+ROUNDS = 6
 #: Groups above this part of a shard are large.
 LARGE = 1 / 64
 
@@ -77,19 +80,44 @@ def settle(units: list[tuple[int, int, int]], room: list[int]) -> tuple[list[tup
     return min((_pieces(units, room, homes) for homes in (True, False)), key=lambda found: len(found[0]))
 
 
-def propagate(units: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move ``units`` (``unit``, ``members``, ``shard``) out of shards that more members
-    wish to be in than ``room`` allows."""
+def allowed(wished: np.ndarray, room: list[int]) -> np.ndarray:
+    """The share of each wished move that keeps every shard within its ``room``.
+
+    ``wished[i, j]`` members of shard ``i`` wish to be in ``j``; those on the diagonal stay.
+    What leaves a shard in the same round makes room in it."""
+    moves = wished.astype(float)
+    np.fill_diagonal(moves, 0)
+    asked, free = moves.copy(), np.array(room) - wished.sum(axis=1)
+    for _ in range(200):
+        arriving = moves.sum(axis=0)
+        surplus = np.minimum(arriving, arriving - moves.sum(axis=1) - free)
+        if (surplus < 1).all():
+            break
+        moves *= 1 - np.maximum(surplus, 0) / np.maximum(arriving, 1)
+    return np.divide(moves, asked, out=np.zeros_like(moves), where=asked > 0)
+
+
+def home() -> Column:
+    """The shard that holds most members of a group."""
+    return F.max_by("shard", F.struct("members", F.xxhash64("unit", "shard"))).alias("home")
+
+
+def propagate(parts: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Move ``parts`` (``unit``, ``shard``, ``members``: how many of the group lie there)
+    towards their neighbours, until all are with them or ``rounds`` are over."""
+    shards = len(room)
     for number in range(rounds):
-        wished = {r.shard: r.n for r in units.groupBy("shard").agg(F.sum("members").alias("n")).collect()}
-        if all(wished.get(s, 0) <= free for s, free in enumerate(room)):
+        near = parts.join(parts.groupBy("unit").agg(home()), "unit")
+        wished = np.zeros((shards, shards))
+        for r in near.groupBy("shard", "home").agg(F.sum("members").alias("n")).collect():
+            wished[r.shard, r.home] = r.n
+        if wished.sum() == np.trace(wished):
             break
-        shares = F.array(*[F.lit(min(1.0, free / max(1, wished.get(s, 0)))) for s, free in enumerate(room)])
-        # Whole groups are let in or stay out; those that stay out try another shard in the next round.
-        fits = _spread("unit", F.lit(number)) <= F.get(shares, "shard")
-        other = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(len(room))).cast("int")
-        units = tables.cut(units.withColumn("shard", F.when(fits, F.col("shard")).otherwise(other)))
-    return units
+        shares = F.lit(allowed(wished, room).ravel().tolist())
+        moves = _spread("unit", "shard", F.lit(number)) < F.get(shares, F.col("shard") * shards + F.col("home"))
+        moved = near.select("unit", F.when(moves, F.col("home")).otherwise(F.col("shard")).alias("shard"), "members")
+        parts = tables.cut(moved.groupBy("unit", "shard").agg(F.sum("members").alias("members")))
+    return parts
 
 
 def _left(room: list[int], placed: DataFrame) -> list[int]:
@@ -98,9 +126,9 @@ def _left(room: list[int], placed: DataFrame) -> list[int]:
 
 
 def place_small(units: DataFrame, room: list[int]) -> tuple[DataFrame, list[tuple[int, int, int, int]], list[int]]:
-    """Places for many small ``units``: those placed whole, pieces of the few that lay
-    across the end of a shard, and the room left."""
-    units = tables.numbered(propagate(units, room), ["shard"], ["unit"], "begin", "members")
+    """Places for many small ``units`` (``unit``, ``members``, ``shard``): those placed whole,
+    pieces of the few that lay across the end of a shard, and the room left."""
+    units = tables.numbered(units, ["shard"], ["unit"], "begin", "members")
     stays = F.col("begin") + F.col("members") <= F.get(F.array(*map(F.lit, room)), "shard")
     units = tables.cut(units.withColumn("stays", stays).drop("begin"))
     settled, surplus = units.where("stays").drop("stays"), units.where("not stays").drop("stays")
@@ -126,17 +154,20 @@ def balanced_shards(items: DataFrame, group: str, shards: int = SHARDS) -> DataF
     spark, total = items.sparkSession, items.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
     at = items.withColumn("unit", F.when(F.col(group).isNotNull(), F.xxhash64(group)).otherwise(F.xxhash64("row", F.lit("alone"))))
-    votes = at.groupBy("unit", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).count()
-    home = F.max_by("shard", F.struct("count", F.xxhash64("unit", "shard"))).alias("shard")
-    units = tables.cut(votes.groupBy("unit").agg(F.sum("count").alias("members"), home).where("members > 1"))
-
-    large = F.col("members") > LARGE * room[-1]
-    pieces, room = settle([(r.unit, r.members, r.shard) for r in units.where(large).collect()], room)
-    small, more, room = place_small(units.where(~large), room)
+    parts = at.groupBy("unit", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("start")).agg(F.count("*").alias("members"))
+    parts = tables.cut(parts.withColumn("total", F.sum("members").over(Window.partitionBy("unit"))).where("total > 1"))
+
+    large = F.col("total") > LARGE * room[-1]
+    pieces, room = settle([(r.unit, r.total, -1) for r in parts.where(large).select("unit", "total").distinct().collect()], room)
+    # The others start in the room that is left, evenly.
+    start = _step(_spread("unit", "start") * max(1, sum(room)), list(accumulate(room))[:-1])
+    parts = parts.where(~large).groupBy("unit", start.alias("shard")).agg(F.sum("members").alias("members"))
+    units = propagate(tables.cut(parts), room).groupBy("unit").agg(F.sum("members").alias("members"), home())
+    small, more, room = place_small(tables.cut(units.withColumnRenamed("home", "shard")), room)
     pieces += more
-    parts = Counter(unit for unit, *_ in pieces)
-    whole = spark.createDataFrame([(unit, shard) for unit, _, _, shard in pieces if parts[unit] == 1], "unit long, shard int")
-    split = spark.createDataFrame([piece for piece in pieces if parts[piece[0]] > 1], "unit long, first long, until long, shard int")
+    count = Counter(unit for unit, *_ in pieces)
+    whole = spark.createDataFrame([(unit, shard) for unit, _, _, shard in pieces if count[unit] == 1], "unit long, shard int")
+    split = spark.createDataFrame([piece for piece in pieces if count[piece[0]] > 1], "unit long, first long, until long, shard int")
 
     # Members of a split group have no shard of their own yet, but -1.
     marks = split.select("unit", F.lit(-1).alias("shard")).distinct()
