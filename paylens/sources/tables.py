@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylens.schemas import TABLE_SCHEMAS
 
@@ -34,17 +35,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table exported by ``export_tables_csv``: header line, quotes doubled,
-    NULL as an empty field, empty text as ``""``, blanks kept.
+    """A table exported as CSV: header line, quotes doubled, NULL as an empty
+    field, empty text as ``""``, blanks kept.
+
+    Whole numbers may end in ``.0``, as tools write them that hold a column with
+    missing values as floating point.  Other content that does not fit its
+    column's type is an error.
 
     Spark's reader turns a field equal to ``nullValue`` into NULL after
     unquoting, so with the default ``""`` an exported empty text would come
     back NULL.  Naming a NUL character as the null marker keeps the two
     apart: an unquoted empty field is still NULL, a quoted one is ``""``.
     """
-    return spark.read.csv(
+    fields = TABLE_SCHEMAS[name].fields
+    whole = {f.name for f in fields if isinstance(f.dataType, T.IntegralType)}
+    as_written = T.StructType([T.StructField(f.name, T.StringType() if f.name in whole else f.dataType) for f in fields])
+    rows = spark.read.csv(
         f"{folder.rstrip('/')}/{name}",
-        schema=TABLE_SCHEMAS[name],
+        schema=as_written,
         header=True,
         escape='"',
         quote='"',
@@ -57,6 +65,9 @@ def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
+    return rows.select(
+        *[F.regexp_replace(f.name, r"\.0$", "").cast(f.dataType).alias(f.name) if f.name in whole else f.name for f in fields]
+    )
 
 
 def register_tables(spark: SparkSession, folder: str, tables: list[str] | None = None) -> list[str]:
