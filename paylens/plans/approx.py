@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.session import run_folder
+from paylens.sinks import write_parquet
 from paylens.sources.tables import read_table
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 # HyperLogLog++ relative standard deviation for distinct counts.
 DISTINCT_RSD = 0.005
+# Stored sketches have 2**16 registers (64 KB): a standard error of 0.4 %, also when merged.
+SKETCH_LG_K = 16
 
 
 def approx_district_amount_quantiles_df(map_transaction: DataFrame) -> DataFrame:
@@ -63,3 +67,33 @@ def approx_top_districts_df(map_transaction: DataFrame, k: int = 10) -> DataFram
 
 def approx_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_districts_df(read_table(spark, data_dir, "map_transaction"))
+
+
+def quarterly_district_sketches(map_transaction: DataFrame) -> DataFrame:
+    """``year, quarter, districts``: a mergeable sketch of the (state, district) pairs
+    of each quarter.
+
+    Distinct counts of quarters cannot be added up, but their sketches can be merged. So
+    any span of quarters is answered from one small row per quarter, and a new
+    quarter needs no second look at older ones. Rows without a district, a year
+    or a quarter from 1 to 4 take no part."""
+    placed = map_transaction.where(F.col("district").isNotNull() & F.col("year").isNotNull() & F.col("quarter").isin(*"1234"))
+    return placed.groupBy("year", "quarter").agg(F.hll_sketch_agg(F.xxhash64("state", "district"), SKETCH_LG_K).alias("districts"))
+
+
+def active_districts_df(sketches: DataFrame, quarters: int = 4) -> DataFrame:
+    """``year, quarter, in_quarter, in_span``: the approximate number of districts that reported
+    in each quarter, and in the ``quarters`` that end with it."""
+    number = F.col("year").cast("bigint") * 4 + F.col("quarter").cast("int")
+    ends = sketches.select("year", "quarter", F.hll_sketch_estimate("districts").alias("in_quarter"), number.alias("end"))
+    spans = sketches.select(F.explode(F.sequence(number, number + quarters - 1)).alias("end"), "districts")
+    merged = spans.groupBy("end").agg(F.hll_sketch_estimate(F.hll_union_agg("districts")).alias("in_span"))
+    return ends.join(merged, "end").drop("end")
+
+
+def active_districts_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts that reported in each quarter and in the year up to it, from stored sketches."""
+    path = f"{run_folder(spark, 'district-sketches')}/map_transaction_districts.parquet"
+    sketches = quarterly_district_sketches(read_table(spark, data_dir, "map_transaction"))
+    write_parquet(sketches, path)
+    return active_districts_df(spark.read.schema(sketches.schema).parquet(path))

@@ -68,9 +68,9 @@ def write_layout(df: DataFrame, path: str, partitions: int | None = None) -> Non
     holds a third of a year's rows over several tasks, and sorting inside
     each task orders every file by state.  Files of one year stay inside its
     year folder, so a year filter prunes folders and a state filter skips
-    row groups by their min/max statistics.
+    row groups by their min/max statistics.  The number of tasks grows with the table.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_FILE + 1)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     (
         df.repartitionByRange(n, "year", "state", tiebreak)
