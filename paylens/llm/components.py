@@ -21,18 +21,21 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return out.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m")).where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour, which has none itself, or none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    most = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("ends")).agg(F.max("ends")).first()[0]
+    return most is None or most <= 1
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, root``: for each linked node the smallest node it can reach.
 
-    Rounds grow with the logarithm of the longest path; each one is
-    checkpointed. Links to itself and repeated links change nothing.
+    Rounds grow with the logarithm of the longest path, and links that are stars
+    already need none; each round is checkpointed. Links to itself and repeated
+    links change nothing.
     """
     edges = cut(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct())
-    state = None
-    while True:
+    while not _settled(edges):
         edges = cut(_star(_star(edges, large=True), large=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
