@@ -22,8 +22,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,11 +105,12 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def _links(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("doc_id", ignore_index=True)
-    root = linked_within([np.frombuffer(s, np.uint64) for s in group.shingles])
-    far = root != np.arange(len(root))
-    return pd.DataFrame({"a": group.doc_id[far].to_numpy(), "b": group.doc_id.to_numpy()[root[far]]})
+def _links(group: pa.Table) -> pa.Table:
+    ids, sets = group["doc_id"].combine_chunks(), group["shingles"].to_pylist()
+    order = pc.sort_indices(ids).to_numpy()
+    root = linked_within([np.frombuffer(sets[i], np.uint64) for i in order])
+    far = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": ids.take(pa.array(order[far])), "b": ids.take(pa.array(order[root[far]]))})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     wanted = docs.join(places, "doc_id")
     sets = wanted.mapInArrow(_whole_sets, wanted.select("doc_id", "places", F.lit(b"").alias("shingles")).schema)
-    links = sets.select("doc_id", "shingles", F.inline("places")).groupBy("group", "band", "x", "y").applyInPandas(_links, docs.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema)
+    links = sets.select("doc_id", "shingles", F.inline("places")).groupBy("group", "band", "x", "y").applyInArrow(_links, docs.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema)
     roots = components(links, "a", "b")
     named = classes.select("class_id", F.col("doc_id").alias("node")).join(roots, "node", "left").select("class_id", F.coalesce("root", "node").alias("component"))
     return sketches.join(named, "class_id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
