@@ -9,6 +9,7 @@ import pytest
 from paylens.plans.ingest import load_tree
 from paylens.sources.feed import current_files
 from paylens.sources.tables import read_table, register_tables
+from paylens.sources import tree as tree_source
 from paylens.sources.tree import read_json_tree
 
 AGG = '{"data":{"transactionData":[{"name":"p2p","paymentInstruments":[{"count":%d,"amount":%s}]}]}}'
@@ -142,3 +143,49 @@ def test_names_that_file_sources_skip(spark, tmp_path, caplog):
     rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert {(r.path, r.reason) for r in rejected} == {(f"{base}/empty/2020/{q}.json", "empty") for q in ("1", "_2")}
     assert "map/user/hover" in caplog.text and "aggregated/transaction in" not in caplog.text
+
+
+def test_tasks_do_not_follow_the_number_of_files(spark, tmp_path):
+    root = str(tmp_path / "published")
+    for n in range(1200):
+        _put(root, f"top/user/country/mainland/state/s{n // 28}/{2000 + n % 28 // 4}/{n % 4 + 1}.json", "{}")
+    context = spark.sparkContext
+    context.setJobGroup("read-tree", "tasks of reading a tree")
+    try:
+        read = read_json_tree(spark, root)
+        assert read.select("path", "body").distinct().count() == 1200
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("read-tree") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(info.numTasks for s in stages if (info := status.getStageInfo(s))) <= 8
+    assert not [url for url in read.inputFiles() if url.endswith(".json")]
+
+
+def test_both_readers_give_the_same_files(spark, tmp_path):
+    root = str(tmp_path / "published")
+    base = "map/user/hover/country/mainland/state"
+    names = ["notes", f"{base}/x", f"{base}/a b+%41/2020/1", f"{base}/_x/2020/1", f"{base}/y/2020/.1", f"{base}/é/2020/deeper/1"]
+    for name in names:
+        _put(root, f"{name}.json", name)
+    _put(root, f"{base}/x/2020/1.json", "")
+    mounted, source = tree_source._mounted_files(spark, root), tree_source._source_files(spark, root, [f"{root}/map/user/hover"])
+    rows = sorted((r.path, bytes(r.body)) for r in mounted.collect())
+    assert rows == sorted((r.path, bytes(r.body)) for r in source.collect())
+    assert rows == sorted([(f"{name}.json", name.encode()) for name in names] + [(f"{base}/x/2020/1.json", b"")])
+    times = {r.path: r.received_at.timestamp() for r in mounted.collect()}
+    assert abs(times["notes.json"] - os.path.getmtime(f"{root}/notes.json")) < 0.001
+
+
+def test_names_that_are_not_utf8_are_read(spark, tmp_path):
+    folder = os.fsencode(tmp_path) + b"/published/map/user/hover/country/mainland/state/x\xff/2020"
+    os.makedirs(folder)
+    with open(folder + b"/1.json", "wb") as file:
+        file.write(b"{}")
+    paths = [r.path for r in read_json_tree(spark, str(tmp_path / "published")).collect()]
+    assert paths == ["map/user/hover/country/mainland/state/x\\xff/2020/1.json"]
+
+
+def test_tree_without_files_is_empty(spark, tmp_path):
+    (tmp_path / "published" / "map").mkdir(parents=True)
+    assert read_json_tree(spark, str(tmp_path / "published")).count() == 0
